@@ -140,7 +140,7 @@ def pareto_rows(
     """Whole rows of ``df`` whose objectives lie on the front; equal rows all stay."""
     front = skyline(df, maximize, minimize)
     keys = list(maximize) + list(minimize)
-    return df.join(front, keys, "left_semi")
+    return df.join(front, keys, "left_semi").select(*df.columns)
 
 
 def on_front(df: DataFrame, maximize: Sequence[str] = (), minimize: Sequence[str] = (), out: str = "on_front") -> DataFrame:

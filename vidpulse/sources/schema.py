@@ -58,3 +58,8 @@ BRONZE_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
     ]
 )
+
+# The posts table: a landed post plus the landing file it came in.
+POSTS_TABLE_SCHEMA = T.StructType(
+    list(POST_SCHEMA.fields) + [T.StructField("file_name", T.StringType())]
+)
