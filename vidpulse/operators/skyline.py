@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidpulse.session import shared_dir
+from vidpulse.session import ship_package, shared_dir
 
 # Survivors per block in the final pass; a task compares two blocks.
 BLOCK_ROWS = 4096
@@ -111,6 +111,7 @@ def skyline(
     else:
         pts = pts.agg(F.max(flipped[0]).alias(flipped[0])).where(F.col(flipped[0]).isNotNull())
     shared_dir(df.sparkSession)
+    ship_package(df.sparkSession)
     # Cut the lineage: the survivors are counted, then read twice more.
     survivors = pts.mapInPandas(_prune_partitions(flipped), schema).checkpoint(eager=True)
     n = survivors.count()

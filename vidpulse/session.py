@@ -54,3 +54,33 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/vidpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run Python in tasks call this first. On a cluster the
+    package is installed on the executors like any other dependency; a local
+    session gets a zip of the package added with ``addPyFile`` once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import vidpulse
+
+    pkg_dir = os.path.dirname(os.path.abspath(vidpulse.__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="vidpulse-py-"), "vidpulse.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(sc.applicationId)
