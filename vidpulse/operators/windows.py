@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Window length and slide of the silver metrics.
 WINDOW_SIZE = "1 hour"
 WINDOW_SLIDE = "5 minutes"
-# Relative standard error of the unique-author sketch.
+# Relative standard error the unique-author sketch must meet at most.
 UNIQUES_RSD = 0.05
+# Smallest sketch size used: 2^12 buckets, about 1.6% standard error. Below
+# a few hundred distinct values the sketch keeps its hashed values and is
+# exact but for 1-in-millions hash collisions, so small windows stay exact.
+_MIN_LG_K = 12
+
+
+def distinct_sketch(col: str, rsd: float = UNIQUES_RSD) -> Column:
+    """Estimated distinct non-null values of ``col`` (an HLL sketch), as a bigint.
+
+    The sketch's buckets are sized for ``rsd`` but never fewer than 2^12; the
+    sketches merge map-side, so a hot group costs one sketch per task.
+    """
+    lg_k = max(_MIN_LG_K, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint")
 
 
 def window_metrics(
@@ -27,13 +43,13 @@ def window_metrics(
     Each row falls in ``size / slide`` windows; a null time falls in none. With
     ``slide`` equal to ``size`` (or None) the windows tumble. ``uniques`` adds
     distinct non-null authors: ``"approx"`` as ``uniq_users_est`` from an
-    HLL++ sketch, ``"exact"`` as ``uniq_users``. Both aggregate map-side
+    HLL sketch, ``"exact"`` as ``uniq_users``. Both aggregate map-side
     first, so a hot video costs one partial row per task before the shuffle.
     """
     win = F.window(time_col, size, slide or size)
     aggs = [F.count(F.lit(1)).alias("count")]
     if uniques == "approx":
-        aggs.append(F.approx_count_distinct(author, rsd).alias("uniq_users_est"))
+        aggs.append(distinct_sketch(author, rsd).alias("uniq_users_est"))
     elif uniques == "exact":
         aggs.append(F.count_distinct(F.col(author)).alias("uniq_users"))
     elif uniques is not None:

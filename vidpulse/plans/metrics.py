@@ -128,7 +128,7 @@ def uniques_peak_window(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def uniques_approx_bronze(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct authors per video over all of bronze (HLL++)."""
+    """Estimated distinct authors per video over all of bronze (HLL sketch)."""
     return features.uniques_from_bronze(read_named(spark, tables, "bronze_history"))
 
 

@@ -22,20 +22,16 @@ from vidpulse.session import ship_package
 _STATE_SCHEMA = T.StructType([T.StructField("kept_ms", T.LongType())])
 
 
-def _to_ms(col: pd.Series) -> pd.Series:
-    return pd.to_datetime(col, utc=True).astype("int64") // 1_000_000
-
-
 def _first_arrival(delay_ms: int, bounded: bool, time_col: str):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         wm = state.getCurrentWatermarkMs()
-        rows = pd.concat(list(batches), ignore_index=True)
-        times = rows[time_col]
-        if wm > 0:
-            late = times.notna() & (_to_ms(times.fillna(pd.Timestamp(0, tz="UTC"))) <= wm)
+        rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
+        if wm > 0 and len(rows):
+            times = pd.to_datetime(rows[time_col], utc=True)
+            late = times.notna() & (times <= pd.Timestamp(wm, unit="ms", tz="UTC"))
             rows = rows[~late.to_numpy()]
         if len(rows) == 0:
             return
@@ -45,7 +41,7 @@ def _first_arrival(delay_ms: int, bounded: bool, time_col: str):
                 return
         first = rows.iloc[:1]
         t = first[time_col].iloc[0]
-        kept_ms = None if pd.isna(t) else int(_to_ms(first[time_col]).iloc[0])
+        kept_ms = None if pd.isna(t) else int(pd.Timestamp(t).value // 1_000_000)
         state.update((kept_ms,))
         if bounded and kept_ms is not None and kept_ms + delay_ms > wm:
             state.setTimeoutTimestamp(kept_ms + delay_ms)
