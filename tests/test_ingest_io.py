@@ -76,3 +76,23 @@ def test_keyed_sample_limits_groups_before_the_shuffle(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("k"), "id")
     plan = sampling.sample_by_key(df, "k", 50)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_landing_lines_keep_positions(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    # Made-up landing file: a blank line inside, a final blank line, then the closing line break.
+    with open(f"{scratch}/landing/a.json", "w", encoding="utf-8") as f:
+        f.write('{"post_id":"x"}\n\n{"post_id":"y","ts":5}\n \n')
+    lines = ndjson.read_landing_lines(spark, f"{scratch}/landing/*.json").orderBy("line_no").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in lines] == [
+        ("landing/a.json", 1, '{"post_id":"x"}'),
+        ("landing/a.json", 2, ""),
+        ("landing/a.json", 3, '{"post_id":"y","ts":5}'),
+        ("landing/a.json", 4, " "),
+    ]
+    rows = ndjson.scan_landing_with_lines(spark, f"{scratch}/landing/*.json").orderBy("line_no").collect()
+    assert [(r.line_no, r.post_id, r.ts) for r in rows] == [(1, "x", None), (3, "y", 5)]
+    report = ndjson.validate_landing(ndjson.read_landing_lines(spark, f"{scratch}/landing/*.json")).first()
+    assert (report.n_lines, report.n_blank, report.n_bad, report.valid) == (4, 2, 0, True)
