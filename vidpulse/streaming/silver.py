@@ -92,7 +92,12 @@ def _query_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
 
 
 def _start(
-    frame: DataFrame, output: str, checkpoint: str, available_now: bool, processing_time: str | None
+    frame: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool,
+    processing_time: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     writer = (
         frame.writeStream.format("parquet")
@@ -104,7 +109,10 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with _query_conf(frame.sparkSession, _STREAM_CONF):
+    conf = dict(_STREAM_CONF)
+    if state_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _query_conf(frame.sparkSession, conf):
         return writer.start()
 
 
@@ -116,6 +124,7 @@ def start_silver_stream(
     files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
     **options,
 ) -> StreamingQuery:
     """Start the silver stream from ``landing`` into the Parquet table ``output``.
@@ -124,9 +133,14 @@ def start_silver_stream(
     ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running, triggered every ``processing_time``.
     Restarting with the same ``checkpoint`` and ``output`` resumes exactly.
+    ``state_partitions`` sets how many partitions the state is spread over
+    (the session's shuffle partitions by default); a checkpoint keeps the
+    number it was started with.
     """
     posts = read_landing_stream(spark, landing, files_per_batch=files_per_batch)
-    return _start(silver_metrics(posts, **options), output, checkpoint, available_now, processing_time)
+    return _start(
+        silver_metrics(posts, **options), output, checkpoint, available_now, processing_time, state_partitions
+    )
 
 
 def start_first_arrivals(
@@ -139,8 +153,9 @@ def start_first_arrivals(
     processing_time: str | None = None,
     delay: str = WATERMARK_DELAY,
     bounded: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that appends the first on-time arrival of each post id."""
     posts = read_landing_stream(spark, landing, files_per_batch=files_per_batch)
     kept = first_arrivals(posts, delay, bounded).drop("event_time")
-    return _start(kept, output, checkpoint, available_now, processing_time)
+    return _start(kept, output, checkpoint, available_now, processing_time, state_partitions)
