@@ -73,6 +73,9 @@ _STREAM_CONF = {
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+# State store for large state (every post id ever kept): RocksDB keeps it on
+# local disk, off the JVM heap, and checkpoints it incrementally.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
@@ -110,6 +113,7 @@ def _start(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     conf = dict(_STREAM_CONF)
+    conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     if state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(state_partitions)
     with _query_conf(frame.sparkSession, conf):
