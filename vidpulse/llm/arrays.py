@@ -75,7 +75,7 @@ def shingle_sets(
     runs = np.zeros(n, dtype=np.uint64)
     for k in range(size):
         runs = runs * _BASE + hashes[k : k + n]
-    runs = mix(runs)
+    runs = mix(runs) >> np.uint64(1)  # so that signed and unsigned order agree
     for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end - begin >= size:
             yield np.unique(runs[begin : end - size + 1])
@@ -83,7 +83,7 @@ def shingle_sets(
             whole = np.full(min(end - begin, 1), end - begin, dtype=np.uint64)
             for h in hashes[begin:end]:
                 whole = whole * _BASE + h
-            yield mix(whole)
+            yield mix(whole) >> np.uint64(1)
 
 
 def lists(arrays: list[np.ndarray], dtype: str = "int64") -> pa.ListArray:

@@ -139,17 +139,17 @@ def mixing_plan(
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it; see ``mixing_plan``."""
     plan = mixing_plan(docs, **settings).where("copies > 0").select(
-        F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("text_hash").alias("h"), "copies"
+        F.col("doc_id").alias("d"),
+        F.col("source").alias("s"),
+        F.col("text_hash").alias("h"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("turn"),
     )
     same = (
-        F.col("doc_id").eqNullSafe(F.col("d"))
-        & F.col("source").eqNullSafe(F.col("s"))
-        & (F.xxhash64("text") == F.col("h"))
+        docs["doc_id"].eqNullSafe(plan["d"])
+        & docs["source"].eqNullSafe(plan["s"])
+        & (F.xxhash64(docs["text"]) == plan["h"])
     )
-    taken = docs.select(*[docs[c] for c in docs.columns]).join(plan, same)
-    return taken.select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    ).drop("copy")
+    return docs.join(plan, same).select(*[docs[c] for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

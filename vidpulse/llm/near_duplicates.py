@@ -12,7 +12,7 @@ many documents hold leads to no candidates unless it makes up most of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.arrays import lists, mix, shingle_sets, text_slices, word_hashes
-from vidpulse.llm.groups import block_pairs, components, matrix, whole_groups
+from vidpulse.llm.groups import block_pairs, components, whole_groups
 from vidpulse.llm.storage import materialize, table
 from vidpulse.session import ship_package
 
 # Chance that a pair right at the threshold shares fewer retained values than assumed.
 _MISS = 1e-5
+_FILL = np.iinfo(np.int64).max
 
 
 def least_overlap(k: int, similarity: float) -> int:
@@ -123,11 +124,24 @@ def _confirmed(
     )
 
 
-def _unlinked_pairs(lists_: DataFrame, nodes: DataFrame, overlap: int) -> DataFrame:
-    """Pairs of one inverted list in different components whose sketches overlap enough.
+def _union_share(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each pair's union sketch (at most ``k``) and how many of it both sides hold.
+
+    Rows of ``a`` and ``b`` are sorted sketches, filled up with the largest number.
+    """
+    values = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    real = values[:, 1:] != _FILL
+    twice = (values[:, 1:] == values[:, :-1]) & real
+    rank = np.cumsum(real & ~twice, axis=1) + 1
+    return np.minimum(rank[:, -1], k), (twice & (rank <= k)).sum(axis=1)
+
+
+def _unlinked_pairs(lists_: DataFrame, nodes: DataFrame, k: int, similarity: float) -> DataFrame:
+    """Pairs of one inverted list in different components whose union sketches suggest a link.
 
     Long lists are compared block by block, each pair of blocks in one task.
     """
+    overlap = least_overlap(k, similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, ["value", "block_a", "block_b"]):
@@ -135,25 +149,37 @@ def _unlinked_pairs(lists_: DataFrame, nodes: DataFrame, overlap: int) -> DataFr
                 rows.column(c).to_numpy()
                 for c in ("node", "component", "block", "n", "block_a", "block_b")
             )
-            sketches = rows.column("sketch").combine_chunks()
-            flat, ends = sketches.flatten().to_numpy(), np.append(0, np.cumsum(n))
+            flat = rows.column("sketch").combine_chunks().flatten().to_numpy()
+            sketches = np.full((len(node), k), _FILL)
+            sketches[np.arange(k) < n[:, None]] = flat
             left, right = [], []
             for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
                 if hi - lo < 2 or (part[lo:hi] == part[lo]).all():
                     continue
-                values, column = np.unique(flat[ends[lo] : ends[hi]], return_inverse=True)
-                held = np.zeros((hi - lo, len(values)), dtype=np.float32)
-                held[np.repeat(np.arange(hi - lo), n[lo:hi]), column] = 1
+                values, column, count = np.unique(
+                    sketches[lo:hi], return_inverse=True, return_counts=True
+                )
+                # Only values that two rows hold can add to an overlap.
+                use = (count > 1) & (values != _FILL)
+                at, cell = np.arange(len(values)), column.reshape(hi - lo, k)
+                at[use] = np.arange(use.sum())
+                row, col = np.nonzero(use[cell])
+                held = np.zeros((hi - lo, use.sum()), dtype=np.float32)
+                held[row, at[cell[row, col]]] = 1
                 near = held @ held.T >= np.minimum(
-                    np.minimum.outer(n[lo:hi], n[lo:hi]) * 0.5, overlap
+                    np.minimum.outer(n[lo:hi], n[lo:hi]) * similarity - 1e-3, overlap
                 )
                 near &= part[lo:hi, None] != part[None, lo:hi]
                 near &= node[lo:hi, None] < node[None, lo:hi]
                 if a[lo] != b[lo]:
                     near &= home[lo:hi, None] != home[None, lo:hi]
                 x, y = np.nonzero(near)
-                left.append(node[lo + x])
-                right.append(node[lo + y])
+                for i in range(0, len(x), 20_000):
+                    u, v = lo + x[i : i + 20_000], lo + y[i : i + 20_000]
+                    size, both = _union_share(sketches[u], sketches[v], k)
+                    likely = both >= np.where(size < k, size * similarity - 1e-9, overlap)
+                    left.append(node[u[likely]])
+                    right.append(node[v[likely]])
             if left:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(left)), pa.array(np.concatenate(right))],
@@ -179,7 +205,7 @@ def _unlinked_pairs(lists_: DataFrame, nodes: DataFrame, overlap: int) -> DataFr
 
 
 def near_duplicates(
-    docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 32
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 64
 ) -> DataFrame:
     """Group near-duplicate documents (``doc_id``, ``text``).
 
@@ -224,7 +250,7 @@ def near_duplicates(
     placed = index.join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    apart = _unlinked_pairs(placed, nodes, least_overlap(k, similarity))
+    apart = _unlinked_pairs(placed, nodes, k, similarity)
     more = _confirmed(apart, nodes, docs, words, k, similarity)
     found = components(links.union(more))
 
