@@ -68,6 +68,15 @@ def matrix(column: pa.ChunkedArray | pa.Array, dtype: str) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def smallest_reached(node: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The smallest node that each one's links reach; ``i`` and ``j`` hold each link in both directions."""
+    reached, before = node.copy(), None
+    while before is None or (reached != before).any():
+        before = reached.copy()
+        np.minimum.at(reached, i, before[j])
+    return reached
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected ``edges`` (a, b): one row (node, component) a node.
 

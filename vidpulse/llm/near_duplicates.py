@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.arrays import lists, mix, shingle_sets, text_slices, word_hashes
-from vidpulse.llm.groups import block_pairs, components, whole_groups
+from vidpulse.llm.groups import block_pairs, components, smallest_reached, whole_groups
 from vidpulse.llm.storage import materialize, table
 from vidpulse.session import ship_package
 
@@ -68,7 +68,11 @@ def shingle_table(docs: DataFrame, words: int, k: int | None) -> DataFrame:
 
 
 def _listed(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
-    """Inverted lists (value, node): of each node's sketch, the rarest values that must suffice."""
+    """Inverted lists (value, node): of each node's sketch, the rarest values that must suffice.
+
+    ``typical`` adds up how many documents hold each of the node's values. The
+    text that a group's members were made from has the most in common with them.
+    """
     values = nodes.select("node", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     size = F.size("sketch")
@@ -85,7 +89,22 @@ def _listed(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
     # The values that no other document has come first in the order and need no list.
     wanted = F.size("values") - F.col("overlap").cast("int") + 1
     rarest = F.explode(F.slice("values", F.lit(1), wanted)).alias("v")
-    return by_node.where(wanted > 0).select("node", rarest).select("node", "v.value")
+    typical = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["n"])
+    return by_node.where(wanted > 0).select("node", typical.alias("typical"), rarest).select(
+        "node", "typical", "v.value"
+    )
+
+
+def _full_sets(involved: DataFrame, nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """All shingles of the given nodes, from a document of each."""
+    ids = nodes.join(involved, "node").select("doc_id").distinct()
+    full = (
+        shingle_table(docs.join(ids, "doc_id", "left_semi"), words, None)
+        .withColumnRenamed("set_id", "node")
+        .join(involved, "node", "left_semi")
+        .dropDuplicates(["node"])
+    )
+    return materialize(full.select("node", "shingles"), "shingle-sets")
 
 
 def _confirmed(
@@ -106,14 +125,7 @@ def _confirmed(
         "likely-pairs",
     )
     involved = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = nodes.join(involved, "node").select("doc_id").distinct()
-    full = (
-        shingle_table(docs.join(ids, "doc_id", "left_semi"), words, None)
-        .withColumnRenamed("set_id", "node")
-        .join(involved, "node", "left_semi")
-        .dropDuplicates(["node"])
-    )
-    full = materialize(full.select("node", "shingles"), "shingle-sets")
+    full = _full_sets(involved, nodes, docs, words)
     shared = F.size(F.array_intersect("a_set", "b_set"))
     percent = round(similarity * 100)
     return (
@@ -136,57 +148,70 @@ def _union_share(a: np.ndarray, b: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.minimum(rank[:, -1], k), (twice & (rank <= k)).sum(axis=1)
 
 
-def _unlinked_pairs(lists_: DataFrame, nodes: DataFrame, k: int, similarity: float) -> DataFrame:
-    """Pairs of one inverted list in different components whose union sketches suggest a link.
-
-    Long lists are compared block by block, each pair of blocks in one task.
+def _overlaps(flat: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, given one after the other."""
+    values, column, count = np.unique(flat, return_inverse=True, return_counts=True)
+    use = count > 1  # only values that two sets hold can add to an overlap
+    at = np.cumsum(use) - 1
+    row, inside = np.repeat(np.arange(len(n)), n), use[column]
+    row, column, shared = row[inside], at[column[inside]], np.zeros((len(n), len(n)), dtype=np.float32)
+    for low in range(0, int(use.sum()), 8192):
+        part = (column >= low) & (column < low + 8192)
+        held = np.zeros((len(n), 8192), dtype=np.float32)
+        held[row[part], column[part] - low] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _spanning(rows: pa.Table, spans: list, near) -> pa.RecordBatch:
+    """For groups of rows, the smallest node that each one reaches by the links ``near`` finds."""
+    node, left, right = rows.column("node").to_numpy(), [], []
+    for lo, hi in spans:
+        i, j = near(lo, hi)
+        reached = smallest_reached(node[lo:hi], i, j)
+        some = np.unique(i)
+        left.append(node[lo + some])
+        right.append(reached[some])
+    join = lambda arrays: pa.array(np.concatenate(arrays) if arrays else np.empty(0, np.int64))
+    return pa.RecordBatch.from_arrays([join(left), join(right)], names=["a", "b"])
+
+
+def _likely_groups(lists_: DataFrame, nodes: DataFrame, k: int, similarity: float) -> DataFrame:
+    """Edges (a, b) that hold together what may be linked but is in different components so far.
+
+    Members of an inverted list are compared by their union sketches. Long
+    lists are compared block by block, each pair of blocks in one task.
     """
     overlap = least_overlap(k, similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, ["value", "block_a", "block_b"]):
-            node, part, home, n, a, b = (
-                rows.column(c).to_numpy()
-                for c in ("node", "component", "block", "n", "block_a", "block_b")
-            )
-            flat = rows.column("sketch").combine_chunks().flatten().to_numpy()
-            sketches = np.full((len(node), k), _FILL)
+            part, n = rows.column("component").to_numpy(), rows.column("n").to_numpy()
+            flat, ends = rows.column("sketch").combine_chunks().flatten().to_numpy(), np.append(0, np.cumsum(n))
+            sketches = np.full((len(n), k), _FILL)
             sketches[np.arange(k) < n[:, None]] = flat
-            left, right = [], []
-            for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-                if hi - lo < 2 or (part[lo:hi] == part[lo]).all():
-                    continue
-                values, column, count = np.unique(
-                    sketches[lo:hi], return_inverse=True, return_counts=True
-                )
-                # Only values that two rows hold can add to an overlap.
-                use = (count > 1) & (values != _FILL)
-                at, cell = np.arange(len(values)), column.reshape(hi - lo, k)
-                at[use] = np.arange(use.sum())
-                row, col = np.nonzero(use[cell])
-                held = np.zeros((hi - lo, use.sum()), dtype=np.float32)
-                held[row, at[cell[row, col]]] = 1
-                near = held @ held.T >= np.minimum(
-                    np.minimum.outer(n[lo:hi], n[lo:hi]) * similarity - 1e-3, overlap
-                )
-                near &= part[lo:hi, None] != part[None, lo:hi]
-                near &= node[lo:hi, None] < node[None, lo:hi]
-                if a[lo] != b[lo]:
-                    near &= home[lo:hi, None] != home[None, lo:hi]
-                x, y = np.nonzero(near)
-                for i in range(0, len(x), 20_000):
-                    u, v = lo + x[i : i + 20_000], lo + y[i : i + 20_000]
-                    size, both = _union_share(sketches[u], sketches[v], k)
-                    likely = both >= np.where(size < k, size * similarity - 1e-9, overlap)
-                    left.append(node[u[likely]])
-                    right.append(node[v[likely]])
-            if left:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(left)), pa.array(np.concatenate(right))],
-                    names=["a", "b"],
-                )
 
-    # Only lists that still hold more than one component have pairs left to find.
+            def near(lo: int, hi: int) -> tuple[np.ndarray, np.ndarray]:
+                m = n[lo:hi]
+                least = np.minimum(np.minimum.outer(m, m) * similarity - 1e-3, overlap)
+                likely = _overlaps(flat[ends[lo] : ends[hi]], m) >= least
+                x, y = np.nonzero(np.triu(likely & (part[lo:hi, None] != part[None, lo:hi]), 1))
+                keep = np.zeros(len(x), dtype=bool)
+                for i in range(0, len(x), 20_000):
+                    cut = slice(i, i + 20_000)
+                    size, both = _union_share(sketches[lo + x[cut]], sketches[lo + y[cut]], k)
+                    keep[cut] = both >= np.where(size < k, size * similarity - 1e-9, overlap)
+                x, y = x[keep], y[keep]
+                return np.append(x, y), np.append(y, x)
+
+            spans = [
+                (lo, hi)
+                for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)
+                if hi - lo > 1 and (part[lo:hi] != part[lo]).any()
+            ]
+            yield _spanning(rows, spans, near)
+
+    # Only lists that still hold more than one component have links left to find.
     mixed = (
         lists_.groupBy("value")
         .agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
@@ -204,6 +229,40 @@ def _unlinked_pairs(lists_: DataFrame, nodes: DataFrame, k: int, similarity: flo
     )
 
 
+def _exact_links(
+    groups: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: float
+) -> DataFrame:
+    """Edges (a, b) that connect what links connect in each group (``node``, ``component``).
+
+    Full sets are compared block by block. No pair leaves its task.
+    """
+    percent = round(similarity * 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, ["component", "block_a", "block_b"]):
+            n = rows.column("n").to_numpy()
+            flat, ends = rows.column("shingles").combine_chunks().flatten().to_numpy(), np.append(0, np.cumsum(n))
+
+            def near(lo: int, hi: int) -> tuple[np.ndarray, np.ndarray]:
+                shared = _overlaps(flat[ends[lo] : ends[hi]], n[lo:hi]).astype(np.int64)
+                linked = 100 * shared >= percent * (np.add.outer(n[lo:hi], n[lo:hi]) - shared)
+                np.fill_diagonal(linked, False)
+                return np.nonzero(linked)
+
+            yield _spanning(rows, list(zip(bounds[:-1], bounds[1:], strict=True)), near)
+
+    full = _full_sets(groups.select("node"), nodes, docs, words)
+    keys = ["component", "block_a", "block_b"]
+    return (
+        block_pairs(groups, ["component"], "node", 512)
+        .join(full.select("node", "shingles", F.size("shingles").alias("n")), "node")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(run, "a long, b long")
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 64
 ) -> DataFrame:
@@ -222,8 +281,9 @@ def near_duplicates(
     gives an empty result.
 
     Copies are one node, so a group of copies costs no pairs. Near copies are
-    first linked to one random member of each list that they are in; only
-    members of a list that are still apart are then compared with each other.
+    first linked to the most typical member of each list that they are in.
+    Where members of a list are still apart and may be linked, they are compared
+    with each other in blocks, which return what is connected and no pairs.
     """
     docs = docs.select("doc_id", "text")
     sketches = materialize(shingle_table(docs, words, k), "sketches")
@@ -236,7 +296,7 @@ def near_duplicates(
     index = materialize(_listed(nodes, k, similarity), "inverted-lists")
 
     pivots = index.groupBy("value").agg(
-        F.min(F.struct(F.xxhash64("value", "node").alias("h"), "node")).alias("p"), F.count("*").alias("m")
+        F.max(F.struct("typical", "node")).alias("p"), F.count("*").alias("m")
     )
     stars = (
         index.join(pivots.where("m > 1").select("value", F.col("p.node").alias("pivot")), "value")
@@ -250,8 +310,8 @@ def near_duplicates(
     placed = index.join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    apart = _unlinked_pairs(placed, nodes, k, similarity)
-    more = _confirmed(apart, nodes, docs, words, k, similarity)
+    likely = materialize(components(_likely_groups(placed, nodes, k, similarity)), "likely-groups")
+    more = _exact_links(likely, nodes, docs, words, similarity)
     found = components(links.union(more))
 
     grouped = sketches.join(found, sketches.set_id == found.node, "left").withColumn(

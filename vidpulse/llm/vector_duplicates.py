@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.arrays import lists
-from vidpulse.llm.groups import block_pairs, components, matrix, whole_groups
+from vidpulse.llm.groups import block_pairs, components, matrix, smallest_reached, whole_groups
 from vidpulse.llm.storage import materialize, table
 from vidpulse.llm.vectors import cross_polytope, usable
 from vidpulse.session import ship_package
@@ -66,10 +66,7 @@ def _links(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Reco
                 shared = (codes[lo + u][:, :, None] == codes[lo + v][:, None, :]).any(axis=2)
                 first = np.where(shared, codes[lo + u], np.iinfo(np.int64).max).min(axis=1) == bucket[lo]
                 links += np.bincount(u[first], weight[lo + v[first]], hi - lo)
-            reached, before = node[lo:hi].copy(), None
-            while before is None or (reached != before).any():
-                before = reached.copy()
-                np.minimum.at(reached, i, before[j])
+            reached = smallest_reached(node[lo:hi], i, j)
             some = np.flatnonzero(near.any(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[lo + some]), pa.array(links[some].astype(np.int64)), pa.array(reached[some])],
