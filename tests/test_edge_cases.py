@@ -127,3 +127,49 @@ def test_scan_tolerates_bad_lines(spark):
     assert got == {2: (None, None), 3: ("x", None), 4: ("7", None), 5: (None, None)}
     checks = {r["line_no"]: (r["blank"], r["bad"]) for r in ndjson.line_checks(df).collect()}
     assert checks == {1: (True, False), 2: (False, True), 3: (False, True), 4: (False, False), 5: (False, True), 6: (True, False)}
+
+
+def test_event_time_at_the_ends_of_the_range(spark):
+    from vidpulse.functions.time import epoch_ms_to_second
+
+    values = [-(2**63), 2**63 - 1, -1, -1000, 1999, None]
+    df = spark.createDataFrame([(v,) for v in values], "ts long")
+    got = [r[0] for r in df.select(epoch_ms_to_second("ts").cast("long")).collect()]
+    assert got == [None, None, -1, -1, 1, None]
+
+
+def test_sketch_counts_empty_strings(spark):
+    from vidpulse.operators.windows import distinct_sketch
+
+    df = spark.createDataFrame([("a", ""), ("a", None), ("b", ""), ("b", "x"), ("c", None)], "v string, u string")
+    got = dict(df.groupBy("v").agg(distinct_sketch("u")).collect())
+    assert got == {"a": 1, "b": 2, "c": 0}
+
+
+def test_samples_draw_copies_one_by_one(spark):
+    from vidpulse.operators.sampling import sample_by_key, sample_global
+
+    df = spark.createDataFrame([("k", "same")] * 40 + [("k", f"r{i}") for i in range(40)], "k string, v string")
+    for draw in (lambda s: sample_by_key(df, "k", 40, s), lambda s: sample_global(df, 40, s)):
+        drawn = [draw(seed).where("v = 'same'").count() for seed in range(4)]
+        assert all(8 <= n <= 32 for n in drawn), drawn
+
+
+def test_lines_hold_exactly_one_object(spark):
+    from vidpulse.sources.ndjson import line_checks, parse_post_lines
+
+    # Lines made up for the test, most of them damaged on purpose.
+    lines = ['{"post_id":"a"} junk', '{"post_id":"a"} {"post_id":"b"}', '{"post_id":"a"},{"post_id":"b"}',
+             '{"post_id":true,"text":"t"}', '{"post_id":7,"text":{"x":1}}', ' {"post_id":"ok"} ']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    got = {r["line_no"]: (r["post_id"], r["text"]) for r in parse_post_lines(df).collect()}
+    assert got == {0: (None, None), 1: (None, None), 2: (None, None), 3: (None, "t"), 4: ("7", None), 5: ("ok", None)}
+    assert [r["bad"] for r in line_checks(df).orderBy("line_no").collect()] == [True] * 5 + [False]
+
+
+def test_scoring_stream_reads_a_table_folder(spark, sf0001, scratch):
+    from vidpulse.streaming.scoring import predict_stream
+
+    spark.read.parquet(f"{sf0001}/video_features.parquet").repartition(3).write.parquet(f"{scratch}/video_features.parquet")
+    rows = lambda df: sorted(map(str, df.drop("event_time").collect()))
+    assert rows(predict_stream(spark, scratch)) == rows(predict_stream(spark, sf0001))

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
+# Timestamps count microseconds in 64 bits.
+_LAST_SECOND = (2**63 - 1) // 1_000_000 - 1
 
 
 def parse_instant(value: str | dt.datetime) -> dt.datetime:
@@ -45,12 +47,13 @@ def lookback_start(as_of: str | dt.datetime, days: int) -> dt.datetime:
 def epoch_ms_to_second(ts: Column | str) -> Column:
     """Epoch milliseconds to a timestamp floored to whole seconds.
 
-    Floors with integer arithmetic, so the result is exact for every bigint
-    and negative times round down; null stays null.
+    Floors with integer arithmetic, so negative times round down. Null stays
+    null, and so does a time beyond what a timestamp can hold.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    seconds = (c - F.pmod(c, F.lit(1000))).cast("bigint") / F.lit(1000)
-    return F.timestamp_seconds(seconds.cast("bigint"))
+    rest = c % F.lit(1000)
+    seconds = ((c - rest) / F.lit(1000)).cast("bigint") - F.when(rest < 0, 1).otherwise(0)
+    return F.when(F.abs(seconds) <= _LAST_SECOND, F.timestamp_seconds(seconds))
 
 
 def with_event_time_col(df, ts: str = "ts", out: str = "event_time"):

@@ -22,10 +22,11 @@ def distinct_sketch(col: str, rsd: float = UNIQUES_RSD) -> Column:
     """Estimated distinct non-null values of ``col`` (an HLL sketch), as a bigint.
 
     The sketch's buckets are sized for ``rsd`` but never fewer than 2^12; the
-    sketches merge map-side, so a hot group costs one sketch per task.
+    sketches merge map-side, so a hot group costs one sketch per task. Values
+    are sketched with a prefix, since a sketch passes over empty strings.
     """
     lg_k = max(_MIN_LG_K, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k)).cast("bigint")
 
 
 def window_metrics(

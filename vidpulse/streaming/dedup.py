@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -22,7 +23,7 @@ from vidpulse.session import ship_package
 _STATE_SCHEMA = T.StructType([T.StructField("kept_ms", T.LongType())])
 
 
-def _first_arrival(delay_ms: int, bounded: bool, time_col: str):
+def _first_arrival(delay_ms: int, bounded: bool, columns: list[str]):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -30,9 +31,7 @@ def _first_arrival(delay_ms: int, bounded: bool, time_col: str):
         wm = state.getCurrentWatermarkMs()
         rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
         if wm > 0 and len(rows):
-            times = pd.to_datetime(rows[time_col], utc=True)
-            late = times.notna() & (times <= pd.Timestamp(wm, unit="ms", tz="UTC"))
-            rows = rows[~late.to_numpy()]
+            rows = rows[~(rows["_ms"] <= wm).fillna(False).to_numpy(dtype=bool)]
         if len(rows) == 0:
             return
         if state.exists:
@@ -40,12 +39,12 @@ def _first_arrival(delay_ms: int, bounded: bool, time_col: str):
             if not bounded or (kept_ms is not None and kept_ms + delay_ms > wm):
                 return
         first = rows.iloc[:1]
-        t = first[time_col].iloc[0]
-        kept_ms = None if pd.isna(t) else int(pd.Timestamp(t).value // 1_000_000)
+        t = first["_ms"].iloc[0]
+        kept_ms = None if pd.isna(t) else int(t)
         state.update((kept_ms,))
         if bounded and kept_ms is not None and kept_ms + delay_ms > wm:
             state.setTimeoutTimestamp(kept_ms + delay_ms)
-        yield first
+        yield first[columns]
 
     return run
 
@@ -57,13 +56,19 @@ def drop_late_and_repeats(
     delay_ms: int = 600_000,
     bounded: bool = False,
 ) -> DataFrame:
-    """Keep the first on-time row of each ``key``; ``stream`` must carry a watermark."""
+    """Keep the first on-time row of each ``key``; ``stream`` must carry a watermark.
+
+    Event times cross into Python as epoch milliseconds, so the result is the
+    same in any session time zone.
+    """
     ship_package(stream.sparkSession)
     timeout = GroupStateTimeout.EventTimeTimeout if bounded else GroupStateTimeout.NoTimeout
-    return stream.groupBy(key).applyInPandasWithState(
-        _first_arrival(delay_ms, bounded, time_col),
-        outputStructType=stream.schema,
+    kept = T.StructType([f for f in stream.schema if f.name != time_col] + [T.StructField("_ms", T.LongType())])
+    first = stream.withColumn("_ms", F.unix_millis(time_col)).groupBy(key).applyInPandasWithState(
+        _first_arrival(delay_ms, bounded, kept.names),
+        outputStructType=kept,
         stateStructType=_STATE_SCHEMA,
         outputMode="append",
         timeoutConf=timeout,
     )
+    return first.withColumn(time_col, F.timestamp_millis("_ms")).select(*stream.columns)

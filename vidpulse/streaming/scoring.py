@@ -54,8 +54,9 @@ def start_scoring_stream(
 def predict_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Score the video features as a stream and return the appended scoring runs."""
     out = run_dir(spark, "predict_stream")
+    # A pattern, unlike a plain path, may match a single file as well as a folder of parts.
     query = start_scoring_stream(
-        spark, tables, f"{out}/history", f"{out}/checkpoint", file_glob="video_features.parquet"
+        spark, f"{tables}/{{video_features}}.parquet", f"{out}/history", f"{out}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/history")
