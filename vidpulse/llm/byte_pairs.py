@@ -70,7 +70,7 @@ class BytePairs:
     such pieces are merged by the tiktoken library instead, with equal results.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 500_000, longest: int = 400):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 150_000, longest: int = 400):
         import duckdb
         import regex
 
@@ -113,8 +113,8 @@ class BytePairs:
                 self.pieces[piece] = " ".join(map(str, self._library.encode_ordinary(piece)))
             else:
                 rows.append((piece, raw))
-        for at in range(0, len(rows), 50_000):
-            part = rows[at : at + 50_000]
+        for at in range(0, len(rows), 20_000):
+            part = rows[at : at + 20_000]
             size = np.array([len(raw) for _, raw in part])
             ends = np.cumsum(size)
             self._table(
@@ -188,7 +188,7 @@ def _shared(ranks, pattern: str) -> BytePairs:
     return _open[key]
 
 
-def _slices(column: pa.Array, max_chars: int = 8 << 20) -> Iterable[list[str]]:
+def _slices(column: pa.Array, max_chars: int = 2 << 20) -> Iterable[list[str]]:
     part, chars = [], 0
     for text in column.to_pylist():
         part.append(text or "")
@@ -199,25 +199,33 @@ def _slices(column: pa.Array, max_chars: int = 8 << 20) -> Iterable[list[str]]:
     yield part
 
 
-def _map_texts(df: DataFrame, source: str, target: str, kind: str, ranks, pattern: str) -> DataFrame:
-    """Add a column with what ``BytePairs`` makes of another; the other columns pass through."""
-    names = [c for c in df.columns if c != target]
+def _map_texts(df: DataFrame, source: str, steps: dict[str, str], ranks, pattern: str) -> DataFrame:
+    """Add a column per step with what that method of ``BytePairs`` makes of the column before.
+
+    The first step starts from ``source``. All steps share one Python worker and
+    its vocabulary. The other columns pass through.
+    """
+    names = [c for c in df.columns if c not in steps]
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
-    at, binary = names.index(source), kind == "decode"
+    at = names.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs, row = _shared(shared, pattern), 0
             for part in _slices(batch.column(at)):
-                made = pa.array(getattr(pairs, kind)(part), pa.binary() if binary else pa.string())
                 columns = [c[row : row + len(part)] for c in batch.columns]
-                yield pa.RecordBatch.from_arrays([*columns, made], names=[*names, target])
                 row += len(part)
+                for method in steps.values():
+                    part = getattr(pairs, method)(part)
+                    columns.append(pa.array(part, pa.binary() if method == "decode" else pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, *steps])
 
     kept = df.select(*names)
-    schema = StructType(list(kept.schema)).add(target, "binary" if binary else "string")
+    schema = StructType(list(kept.schema))
+    for target, method in steps.items():
+        schema = schema.add(target, "binary" if method == "decode" else "string")
     return kept.mapInArrow(run, schema)
 
 
@@ -228,20 +236,28 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     where a new word begins. Null and empty texts have no ids. All other
     columns stay as they are; columns named ``ids`` or ``n_tokens`` are replaced.
     """
-    encoded = _map_texts(docs.drop("n_tokens"), "text", "ids", "encode", ranks, pattern)
-    count = F.when(F.col("ids") == "", 0).otherwise(F.regexp_count("ids", F.lit(r"[ \n]")) + 1)
-    return encoded.withColumn("n_tokens", count.cast("long"))
+    return _counted(_map_texts(docs.drop("n_tokens"), "text", {"ids": "encode"}, ranks, pattern))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    gaps = F.length("ids") - F.length(F.translate("ids", " \n", ""))
+    return encoded.withColumn("n_tokens", F.when(F.col("ids") == "", 0).otherwise(gaps + 1).cast("long"))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """Add ``decoded``, the bytes of ``ids`` as ``encode`` writes them."""
-    return _map_texts(encoded, "ids", "decoded", "decode", ranks, pattern)
+    return _map_texts(encoded, "ids", {"decoded": "decode"}, ranks, pattern)
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """``encode``, then ``decode``, in one pass over the texts."""
+    steps = {"ids": "encode", "decoded": "decode"}
+    return _counted(_map_texts(docs.drop("n_tokens"), "text", steps, ranks, pattern))
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode and decode documents; per document the token count and digests of ids and bytes."""
-    round_trip = decode(encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
-    return round_trip.select(
+    return round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.translate("ids", "\n", " ").cast("binary"), 256).alias("ids_sha256"),
