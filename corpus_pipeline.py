@@ -44,12 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, confirmed by decoding them again: ``doc_id``, ``source``, ``ids``, ``n_tokens``."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_pairs.encode(docs.select("doc_id", "source", "text"), ranks)
-    same = byte_pairs.decode(encoded, ranks).withColumn(
-        "same", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    )
-    checked = F.when(F.col("same"), F.col("ids")).otherwise(F.raise_error(F.lit("text and tokens differ")))
-    return same.select("doc_id", "source", checked.alias("ids"), "n_tokens")
+    tokens = byte_pairs.round_trip(docs.select("doc_id", "source", "text"), ranks)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    checked = F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("text and tokens differ")))
+    return tokens.select("doc_id", "source", checked.alias("ids"), "n_tokens")
 
 
 STAGES = [
