@@ -70,7 +70,7 @@ class BytePairs:
     such pieces are merged by the tiktoken library instead, with equal results.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 150_000, longest: int = 400):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, limit: int = 300_000, longest: int = 400):
         import duckdb
         import regex
 
