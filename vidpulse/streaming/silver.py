@@ -18,7 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse.operators import events, windows
 from vidpulse.sources.ndjson import read_landing_stream
-from vidpulse.streaming.dedup import drop_late_and_repeats
+from vidpulse.streaming.dedup import (
+    FIRST_ON_TIME_CONF,
+    FIRST_WITHIN_DELAY_CONF,
+    first_on_time,
+    first_within_delay,
+)
 
 # How far behind the latest event time a row may arrive and still count.
 WATERMARK_DELAY = "10 minutes"
@@ -41,7 +46,9 @@ def first_arrivals(
     event time plus ``delay``; a much later copy then counts again.
     """
     timed = on_time_posts(posts, delay, lang)
-    return drop_late_and_repeats(timed, delay_ms=_delay_ms(delay), bounded=bounded)
+    if not bounded:
+        return first_on_time(timed)
+    return first_within_delay(timed, delay_ms=_delay_ms(delay)).withWatermark("event_time", delay)
 
 
 def _delay_ms(delay: str) -> int:
@@ -60,19 +67,10 @@ def silver_metrics(
     lang: str = events.DEFAULT_LANG,
 ) -> DataFrame:
     """Window metrics of the first arrivals: ``window, video_id, count, uniq_users_est``."""
-    kept = first_arrivals(posts, delay, bounded, lang).withWatermark("event_time", delay)
+    kept = first_arrivals(posts, delay, bounded, lang)
     return windows.window_metrics(kept, size=size, slide=slide, uniques=uniques)
 
 
-# Settings a query with the first-arrival operator starts under. The kept rows
-# get a watermark of their own for the window aggregation; "max" makes the
-# query's watermark follow all cleaned rows rather than the kept ones. The
-# operator emits only rows after the watermark, which Spark's conservative
-# check for chained stateful operators cannot see, so that check is off.
-_STREAM_CONF = {
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
-}
 # State store for large state (every post id ever kept): RocksDB keeps it on
 # local disk, off the JVM heap, and checkpoints it incrementally.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -98,6 +96,7 @@ def _start(
     frame: DataFrame,
     output: str,
     checkpoint: str,
+    bounded: bool,
     available_now: bool,
     processing_time: str | None,
     state_partitions: int | None = None,
@@ -112,7 +111,7 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    conf = dict(_STREAM_CONF)
+    conf = dict(FIRST_WITHIN_DELAY_CONF if bounded else FIRST_ON_TIME_CONF)
     conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     if state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -125,10 +124,11 @@ def start_silver_stream(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    bounded: bool = False,
     **options,
 ) -> StreamingQuery:
     """Start the silver stream from ``landing`` into the Parquet table ``output``.
@@ -137,14 +137,15 @@ def start_silver_stream(
     ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running, triggered every ``processing_time``.
     Restarting with the same ``checkpoint`` and ``output`` resumes exactly.
+    Lateness is judged per micro-batch: ``files_per_batch`` limits the landing
+    files that one takes (all that are there by default).
     ``state_partitions`` sets how many partitions the state is spread over
     (the session's shuffle partitions by default); a checkpoint keeps the
     number it was started with.
     """
     posts = read_landing_stream(spark, landing, files_per_batch=files_per_batch)
-    return _start(
-        silver_metrics(posts, **options), output, checkpoint, available_now, processing_time, state_partitions
-    )
+    metrics = silver_metrics(posts, bounded=bounded, **options)
+    return _start(metrics, output, checkpoint, bounded, available_now, processing_time, state_partitions)
 
 
 def start_first_arrivals(
@@ -152,7 +153,7 @@ def start_first_arrivals(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     delay: str = WATERMARK_DELAY,
@@ -162,4 +163,4 @@ def start_first_arrivals(
     """Start a stream that appends the first on-time arrival of each post id."""
     posts = read_landing_stream(spark, landing, files_per_batch=files_per_batch)
     kept = first_arrivals(posts, delay, bounded).drop("event_time")
-    return _start(kept, output, checkpoint, available_now, processing_time, state_partitions)
+    return _start(kept, output, checkpoint, bounded, available_now, processing_time, state_partitions)
