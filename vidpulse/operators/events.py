@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.time import day_of, epoch_ms_to_second, lookback_start_date
@@ -53,6 +53,17 @@ def clean_posts(df: DataFrame, lang: str = DEFAULT_LANG) -> DataFrame:
     return df.where(F.col("post_id").isNotNull() & (F.col("lang") == F.lit(lang)))
 
 
+def first_per_key(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """One whole row of each non-null ``key``: the first by ``order``, nulls last.
+
+    Each task keeps one row a key before the shuffle, so a key with very many
+    rows does not gather them in one place.
+    """
+    rank = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    keyed = df.where(F.col(key).isNotNull())
+    return keyed.withColumn("_rank", F.row_number().over(rank)).where("_rank = 1").drop("_rank")
+
+
 def with_event_time(df: DataFrame, ts: str = "ts", out: str = "event_time") -> DataFrame:
     """Add the event time: epoch milliseconds floored to whole seconds, as a timestamp."""
     return df.withColumn(out, epoch_ms_to_second(ts))

@@ -7,11 +7,18 @@ the models no other model beats on all three at once form the front.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidpulse.functions.time import instant_lit
 from vidpulse.operators import models, skyline
-from vidpulse.sources.tables import read_named
+from vidpulse.sources.tables import history_append, read_named, read_table
+
+log = logging.getLogger(__name__)
 
 PARETO_SELECT_MODELS_SQL = """
 WITH c AS (SELECT trial_id, name, aucpr, latency_ms, feat_count FROM model_trials
@@ -95,6 +102,37 @@ def model_selection(spark: SparkSession, tables: str) -> DataFrame:
     return select_models(model_comparison(spark, tables))
 
 
+def score_with_best_model(
+    spark: SparkSession,
+    features_path: str,
+    history_path: str,
+    model_path: str,
+    as_of: str | dt.datetime,
+    candidates: tuple[models.Candidate, ...] = models.CANDIDATES,
+) -> DataFrame:
+    """Score every video with the classifier that does best on videos it has not seen.
+
+    Half of the videos, picked by a hash of their id, train the candidates and
+    the other half compares them by AUC-PR. The best is trained again on all
+    videos and saved to the new folder ``model_path``; the saved copy scores.
+    Appends ``video_id, score, event_time`` to the history and returns these
+    with the ``model``'s name. A single label class is rejected.
+    """
+    videos = models.training_rows(read_table(spark, features_path))
+    unseen = F.pmod(F.xxhash64("video_id"), F.lit(2)) == 1
+    results = models.compare_models(videos.where(~unseen), candidates, evaluation=videos.where(unseen)).collect()
+    for r in results:
+        log.info("%s: AUC-PR %.4f on unseen videos", r["name"], r["aucpr"])
+    best = max(results, key=lambda r: r["aucpr"])["name"]
+    candidate = next(c for c in candidates if c.name == best)
+    models.fit(candidate, videos).save(model_path)
+    scored = models.score(PipelineModel.load(model_path), videos).select(
+        "video_id", F.col("p1").alias("score"), F.lit(best).alias("model"), instant_lit(as_of).alias("event_time")
+    )
+    history_append(scored.drop("model"), history_path)
+    return scored
+
+
 def pareto_select_models(spark: SparkSession, tables: str) -> DataFrame:
     """Whole trial rows that no other trial beats on quality, latency and feature count."""
     trials = read_named(spark, tables, "model_trials").select(
