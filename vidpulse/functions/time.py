@@ -54,8 +54,3 @@ def epoch_ms_to_second(ts: Column | str) -> Column:
     rest = c % F.lit(1000)
     seconds = ((c - rest) / F.lit(1000)).cast("bigint") - F.when(rest < 0, 1).otherwise(0)
     return F.when(F.abs(seconds) <= _LAST_SECOND, F.timestamp_seconds(seconds))
-
-
-def with_event_time_col(df, ts: str = "ts", out: str = "event_time"):
-    """Add ``out``, the event time of the epoch-millisecond column ``ts``."""
-    return df.withColumn(out, epoch_ms_to_second(ts))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions.time import with_event_time_col
-from vidpulse.operators import distribution, membership, reports
+from vidpulse.operators import distribution, events, membership, reports
 from vidpulse.plans.common import AS_OF, PRESENCE_QUERIES, SEARCH_QUERY
 from vidpulse.sources.tables import read_named
 
@@ -198,5 +197,5 @@ def latest_score_per_video(spark: SparkSession, tables: str) -> DataFrame:
 
 def video_growth_topk(spark: SparkSession, tables: str, as_of: str = AS_OF, n: int = 20) -> DataFrame:
     """The videos whose post count grew most from the previous day to the last day."""
-    posts = with_event_time_col(read_named(spark, tables, "posts"))
+    posts = events.with_event_time(read_named(spark, tables, "posts"))
     return reports.growth_topk(posts, as_of, n)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.scoring import engagement_score as score_expr
-from vidpulse.functions.time import with_event_time_col
 from vidpulse.operators import distribution, events, features, models, windows
 from vidpulse.plans.common import AS_OF
 from vidpulse.sources.tables import read_named
@@ -182,7 +181,7 @@ def post_event_time(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _posts_with_time(spark: SparkSession, tables: str) -> DataFrame:
-    return with_event_time_col(read_named(spark, tables, "posts"))
+    return events.with_event_time(read_named(spark, tables, "posts"))
 
 
 def sliding_window_counts(spark: SparkSession, tables: str) -> DataFrame:

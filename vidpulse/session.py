@@ -1,4 +1,4 @@
-"""Session settings and the shared folder that jobs write to.
+"""The shared folder that jobs write to, and the code their Python workers run.
 
 Jobs that write tables, samples or checkpoints put them under the folder the
 cluster names in ``spark.checkpoint.dir``: every executor can reach it, so the
@@ -12,18 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs; callers apply them when they build a session.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.

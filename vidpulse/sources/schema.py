@@ -18,22 +18,6 @@ POST_SCHEMA = T.StructType(
     ]
 )
 
-WINDOW_TYPE = T.StructType(
-    [
-        T.StructField("start", T.TimestampType()),
-        T.StructField("end", T.TimestampType()),
-    ]
-)
-
-SILVER_SCHEMA = T.StructType(
-    [
-        T.StructField("window", WINDOW_TYPE),
-        T.StructField("video_id", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("uniq_users_est", T.LongType()),
-    ]
-)
-
 FEATURE_SCHEMA = T.StructType(
     [
         T.StructField("video_id", T.StringType()),
@@ -43,14 +27,6 @@ FEATURE_SCHEMA = T.StructType(
     ]
 )
 
-PREDICTION_SCHEMA = T.StructType(
-    [
-        T.StructField("video_id", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("event_time", T.TimestampType()),
-    ]
-)
-
 BRONZE_SCHEMA = T.StructType(
     list(POST_SCHEMA.fields)
     + [
