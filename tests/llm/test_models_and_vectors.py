@@ -57,3 +57,33 @@ def test_vectors_match_brute_force(spark):
         assert [r["rank"] for r in sorted(mine, key=lambda r: r["score"])] == list(range(1, 11))
         hits += sum(r["vec_id"] in np.argsort(d)[:10] for r in mine)
     assert hits >= 0.9 * len(found)
+
+
+def _nearest(x, q, k=10):
+    d = np.linalg.norm(x - x[q], axis=1)
+    d[q] = np.inf
+    return np.argsort(d, kind="stable")[: min(k, len(x) - 1)].tolist()
+
+
+def _found(spark, x, every=1):
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {q: [] for q in range(0, len(x), every)}
+    for r in sorted(nearest_neighbours(vectors, every=every).collect(), key=lambda r: r["rank"]):
+        found[r["query_id"]].append(r["vec_id"])
+    return found
+
+
+def test_small_tables_give_all_candidates(spark):
+    x = np.random.default_rng(4).normal(size=(8, 64))
+    assert _found(spark, x) == {q: _nearest(x, q) for q in range(8)}
+
+
+def test_vectors_apart_from_large_groups_get_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    groups = np.repeat(rng.normal(size=(3, 64)), 100, axis=0) + rng.normal(size=(300, 64)) * 0.01
+    island = rng.normal(size=64) * 3 + rng.normal(size=(5, 64)) * 0.01
+    x = np.concatenate([island, rng.normal(size=(1, 64)) * 5, groups])
+    found = _found(spark, x)
+    assert all(len(f) == 10 for f in found.values())
+    assert all(set(found[q]) >= set(range(5)) - {q} for q in range(5))
+    assert sum(len(set(found[q]) & set(_nearest(x, q))) for q in found) >= 0.95 * 10 * len(x)

@@ -7,6 +7,7 @@ the graph from its own neighbours, always on from the nearest vectors so far.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from vidpulse.llm.vectors import cross_polytope, usable
 from vidpulse.session import ship_package
 
 _MET = "node long, other long, distance float"
+# Vectors that one group holds at most, or about so many.
+_PART = 4096
 
 
 def _first_groups(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
@@ -42,7 +45,7 @@ def _first_groups(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa
 
 
 def _meet(batches: Iterator[pa.RecordBatch], window: int, nearest: int) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each group in runs of ``window``; each keeps its ``nearest``."""
+    """Compare the members of each group in even runs of at most ``window``; each keeps its ``nearest``."""
     for rows, bounds in whole_groups(batches, ["center"]):
         node, step = rows.column("node").to_numpy(), rows.column("step").to_numpy()
         small = np.frombuffer(b"".join(rows.column("small").to_pylist()), dtype=np.int8).reshape(len(node), -1)
@@ -51,11 +54,13 @@ def _meet(batches: Iterator[pa.RecordBatch], window: int, nearest: int) -> Itera
         worst = rows.column("worst").to_numpy()
         made = []
         for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-            for a in range(lo, hi, window):
-                b = min(a + window, hi)
-                if b - a < 2:
-                    continue
-                d = size[a:b, None] + size[None, a:b] - 2 * x[a:b] @ x[a:b].T
+            if hi - lo < 2:
+                continue
+            runs = -((lo - hi) // window)
+            cuts = lo + np.arange(runs + 1) * (hi - lo) // runs
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                # Distances too large for a float still count as met.
+                d = np.fmin(size[a:b, None] + size[None, a:b] - 2 * x[a:b] @ x[a:b].T, np.finfo(np.float32).max)
                 d[node[a:b, None] == node[None, a:b]] = np.inf
                 top = min(nearest, b - a - 1)
                 at = np.argpartition(d, top - 1, axis=1)[:, :top]
@@ -81,8 +86,9 @@ def neighbour_graph(
 ) -> DataFrame:
     """NN-descent over ``nodes`` (``node``, ``embedding``): rows (``node``, ``other``, ``distance``).
 
-    Lists start from vectors in the same bucket of a cross-polytope hash.
-    Rounds end when fewer than the share ``changed`` of all list entries are
+    Lists start from vectors in the same bucket of a cross-polytope hash, and
+    from a random part of all vectors, so that every list is full from the
+    start: it holds ``neighbours`` others, or all if there are fewer. Rounds end when fewer than the share ``changed`` of all list entries are
     new. Distances here are squared and between vectors rounded to a byte a
     number.
     """
@@ -94,10 +100,13 @@ def neighbour_graph(
         ),
         "compact-vectors",
     )
-    members = compact.select("node", "small", "step", F.posexplode("bucket").alias("t", "center"), "next").select(
-        "center", F.element_at("next", F.col("t") + 1).alias("near"), "node", "small", "step",
-        F.lit(float("inf")).cast("float").alias("worst"),
+    # Buckets are numbered from 0, random parts downwards from -1.
+    parts = max(math.ceil(compact.count() / _PART), 1)
+    part = -1 - F.pmod(F.xxhash64("node", F.lit(0)), F.lit(parts))
+    groups = F.arrays_zip(
+        F.concat("bucket", F.array(part)).alias("center"), F.concat("next", F.array(F.xxhash64("node"))).alias("near")
     )
+    members = compact.select(F.inline(groups), "node", "small", "step", F.lit(float("inf")).cast("float").alias("worst"))
     graph, rounds = None, 0
     while True:
         top = neighbours if graph is None else 5
