@@ -2,8 +2,9 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from vidpulse.llm import language, quality
+from vidpulse.llm import language, quality, vector_search
 from vidpulse.llm.vector_duplicates import near_duplicate_vectors
 from vidpulse.llm.vector_search import nearest_neighbours
 
@@ -87,3 +88,21 @@ def test_vectors_apart_from_large_groups_get_all_neighbours(spark):
     assert all(len(f) == 10 for f in found.values())
     assert all(set(found[q]) >= set(range(5)) - {q} for q in range(5))
     assert sum(len(set(found[q]) & set(_nearest(x, q))) for q in found) >= 0.95 * 10 * len(x)
+
+
+def test_copies_and_popular_vectors_are_split_between_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([np.repeat(rng.normal(size=(1, 16)), 300, axis=0), rng.normal(size=(300, 16))])
+    sizes = []
+
+    def seen(members, salt, sliced=vector_search._sliced):
+        out = sliced(members, salt)
+        sizes.append(out.distinct().groupBy("center", "slice").count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(vector_search, "_PART", 64)
+    monkeypatch.setattr(vector_search, "_sliced", seen)
+    found = _found(spark, x, every=10)
+    assert max(sizes) <= 2 * 64
+    assert all(found[q] == [i for i in range(11) if i != q][:10] for q in range(0, 300, 10))
+    assert sum(len(set(found[q]) & set(_nearest(x, q))) for q in range(300, 600, 10)) >= 0.9 * 300

@@ -3,6 +3,8 @@
 NN-descent builds the graph: vectors that share a neighbour are compared, and
 each keeps the nearest it has met, until few lists change. A query then walks
 the graph from its own neighbours, always on from the nearest vectors so far.
+Equal vectors are one node of the graph, and large groups meet in slices, so no
+task holds all copies or near copies of a vector.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ def _first_groups(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa
 
 def _meet(batches: Iterator[pa.RecordBatch], window: int, nearest: int) -> Iterator[pa.RecordBatch]:
     """Compare the members of each group in even runs of at most ``window``; each keeps its ``nearest``."""
-    for rows, bounds in whole_groups(batches, ["center"]):
+    for rows, bounds in whole_groups(batches, ["center", "slice"]):
         node, step = rows.column("node").to_numpy(), rows.column("step").to_numpy()
         small = np.frombuffer(b"".join(rows.column("small").to_pylist()), dtype=np.int8).reshape(len(node), -1)
         x = small.astype(np.float32) * step[:, None]
@@ -75,6 +77,14 @@ def _meet(batches: Iterator[pa.RecordBatch], window: int, nearest: int) -> Itera
             )
 
 
+def _sliced(members: DataFrame, salt: int) -> DataFrame:
+    """Add ``slice``: members (``node``) of a large ``center`` are dealt out at random."""
+    slices = F.ceil(F.count("*") / _PART).alias("slices")
+    large = materialize(members.groupBy("center").agg(slices).where("slices > 1"), "large-groups")
+    at = F.pmod(F.xxhash64("node", F.lit(salt)), F.col("slices"))
+    return members.join(large, "center", "left").withColumn("slice", F.coalesce(at, F.lit(0))).drop("slices")
+
+
 def _nearest(met: DataFrame, key: str, other: str, k: int) -> DataFrame:
     """The ``k`` nearest of each key, ties to the smaller."""
     order = Window.partitionBy(key).orderBy("distance", other)
@@ -106,13 +116,15 @@ def neighbour_graph(
     groups = F.arrays_zip(
         F.concat("bucket", F.array(part)).alias("center"), F.concat("next", F.array(F.xxhash64("node"))).alias("near")
     )
-    members = compact.select(F.inline(groups), "node", "small", "step", F.lit(float("inf")).cast("float").alias("worst"))
+    members = _sliced(
+        compact.select(F.inline(groups), "node", "small", "step", F.lit(float("inf")).cast("float").alias("worst")), 1
+    )
     graph, rounds = None, 0
     while True:
         top = neighbours if graph is None else 5
         met = (
-            members.repartition("center")
-            .sortWithinPartitions("center", "near", "node")
+            members.repartition("center", "slice")
+            .sortWithinPartitions("center", "slice", "near", "node")
             .mapInArrow(lambda b, top=top: _meet(b, 96, top), _MET)
         )
         if graph is not None:
@@ -132,14 +144,17 @@ def neighbour_graph(
             graph.select(F.col("other").alias("center"), "node")
         )
         members = (
-            both.distinct()
+            _sliced(both, rounds)
+            .distinct()
             .join(compact.select("node", "small", "step").join(worst, "node"), "node")
-            .select("center", F.xxhash64("node", F.lit(rounds)).alias("near"), "node", "small", "step", "worst")
+            .select("center", "slice", F.xxhash64("node", F.lit(rounds)).alias("near"), "node", "small", "step", "worst")
         )
 
 
 def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, k: int = 10, beam: int = 150) -> DataFrame:
-    """The ``k`` nearest nodes of each query (a subset of ``nodes``): (``query``, ``node``, ``distance``).
+    """The ``k`` nearest nodes of each query (a subset of ``nodes``), and those as near as the last.
+
+    Returns ``query``, ``node`` and ``distance``.
 
     Each round goes on from the ``beam`` nearest nodes so far that were not yet
     visited, and ends when there is none. Distances are Euclidean, in double
@@ -171,7 +186,8 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, k: int = 10,
         seen = best.withColumn("visited", F.lit(True))
         best = materialize(_nearest(seen.union(measured(reached).select(*seen.columns)), "query", "node", beam), "search")
         if best.where("not visited").isEmpty():
-            return _nearest(best.drop("visited"), "query", "node", k)
+            place = F.rank().over(Window.partitionBy("query").orderBy("distance"))
+            return best.drop("visited").withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def nearest_neighbours(
@@ -185,18 +201,29 @@ def nearest_neighbours(
     numbers take no part, nor do null ids. Rows that repeat an id and its vector
     count once. All vectors have one length. An empty table gives an empty result.
     """
-    nodes = materialize(
-        usable(vectors).where("vec_id is not null").dropDuplicates(["vec_id"]).withColumnRenamed("vec_id", "node"),
+    rows = materialize(
+        usable(vectors)
+        .where("vec_id is not null")
+        .dropDuplicates(["vec_id"])
+        .withColumn("node", F.xxhash64("embedding")),
         "search-vectors",
     )
-    graph = neighbour_graph(nodes, neighbours)
-    found = search(nodes, graph, nodes.where(F.col("node") % every == 0), k, beam)
-    order = Window.partitionBy("query").orderBy("distance", "node")
-    return found.select(
-        F.col("query").alias("query_id"),
-        F.row_number().over(order).alias("rank"),
-        F.col("node").alias("vec_id"),
-        F.col("distance").alias("score"),
+    nodes = materialize(rows.groupBy("node").agg(F.first("embedding").alias("embedding")), "distinct-vectors")
+    asked = rows.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
+    queries = nodes.join(asked.select(F.col("query").alias("node")).distinct(), "node", "left_semi")
+    found = search(nodes, neighbour_graph(nodes, neighbours), queries, k, beam)
+    itself = queries.select(F.col("node").alias("query"), "node", F.lit(0.0).alias("distance"))
+    # Of equal vectors, a query can need the k smallest ids besides its own.
+    copies = Window.partitionBy("node").orderBy("vec_id")
+    ids = rows.select("node", "vec_id").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+    return (
+        asked.join(found.union(itself), "query")
+        .join(ids, "node")
+        .where("vec_id <> query_id")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", F.col("distance").alias("score"))
     )
 
 
