@@ -1,6 +1,7 @@
 import random
 import re
 
+import corpus_pipeline
 from vidpulse.llm.near_duplicates import near_duplicates
 
 
@@ -58,3 +59,18 @@ def test_matches_brute_force_on_copies_edits_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_of_near_duplicates_stays_with_null_and_repeated_ids(spark):
+    # Texts made up for the test: random words, and near copies with one more word.
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(5))
+    rows = [
+        (None, a), (None, b), (None, b + " more"),  # without ids: a clean text, and two near copies
+        (1, c), (1, c), (1, c + " more"), (1, d),  # one id: a repeated row, a near copy and another text
+        (2, e), (None, e + " more"), (None, None), (3, ""), (3, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    texts = [(i, t and t.removesuffix(" more")) for i, t in out]
+    assert sorted(texts, key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (2, e), (None, None), (3, "")], key=str)

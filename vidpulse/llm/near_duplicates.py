@@ -40,7 +40,7 @@ def least_overlap(k: int, similarity: float) -> int:
 
 
 def shingle_table(docs: DataFrame, words: int, k: int | None) -> DataFrame:
-    """Per document: id, ``set_id`` (a hash of its shingle set), set size, sorted shingle hashes.
+    """Per document: id, ``text_hash``, ``set_id`` (a hash of its shingle set), set size, sorted shingle hashes.
 
     With ``k``, only the ``k`` smallest hashes are kept.
     """
@@ -54,16 +54,17 @@ def shingle_table(docs: DataFrame, words: int, k: int | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[row:end],
+                        batch.column(2)[row:end],
                         pa.array(np.array(ids, dtype=np.uint64).view(np.int64)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         lists(kept),
                     ],
-                    names=["doc_id", "set_id", "n_shingles", "shingles"],
+                    names=["doc_id", "text_hash", "set_id", "n_shingles", "shingles"],
                 )
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, set_id long, n_shingles long, shingles array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, text_hash long, set_id long, n_shingles long, shingles array<long>"
     )
 
 
@@ -95,11 +96,18 @@ def _listed(nodes: DataFrame, k: int, similarity: float) -> DataFrame:
     )
 
 
+def _among(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``docs`` whose id, which can be null, and text are among ``texts`` (``doc_id``, ``text_hash``)."""
+    wanted = texts.select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
+    same = docs["doc_id"].eqNullSafe(wanted["d"]) & (F.xxhash64(docs["text"]) == wanted["h"])
+    return docs.join(wanted, same, "left_semi")
+
+
 def _full_sets(involved: DataFrame, nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """All shingles of the given nodes, from a document of each."""
-    ids = nodes.join(involved, "node").select("doc_id").distinct()
+    texts = nodes.join(involved, "node").select("text.*")
     full = (
-        shingle_table(docs.join(ids, "doc_id", "left_semi"), words, None)
+        shingle_table(_among(docs, texts), words, None)
         .withColumnRenamed("set_id", "node")
         .join(involved, "node", "left_semi")
         .dropDuplicates(["node"])
@@ -263,34 +271,18 @@ def _exact_links(
     )
 
 
-def near_duplicates(
-    docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 64
-) -> DataFrame:
-    """Group near-duplicate documents (``doc_id``, ``text``).
-
-    A document's set holds its distinct runs of ``words`` words (the whole
-    sequence if it has fewer), with A-Z in lower case. Documents whose sets
-    reach the Jaccard ``similarity`` are linked; a group is all that links
-    reach. Returns one row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the group's smallest doc_id), ``kept`` (whether the
-    document is that one).
-
-    A null, empty or blank text has no shingles and is linked with nothing.
-    Rows that repeat get a result each. Where different texts share one doc_id,
-    each text is compared on its own. Other columns are ignored. An empty table
-    gives an empty result.
-
-    Copies are one node, so a group of copies costs no pairs. Near copies are
-    first linked to the most typical member of each list that they are in.
-    Where members of a list are still apart and may be linked, they are compared
-    with each other in blocks, which return what is connected and no pairs.
-    """
+def _grouped(docs: DataFrame, words: int, similarity: float, k: int) -> DataFrame:
+    """Per document: ``doc_id``, ``text_hash``, ``n_shingles`` and ``component``, the node that stands for its group."""
     docs = docs.select("doc_id", "text")
     sketches = materialize(shingle_table(docs, words, k), "sketches")
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy(F.col("set_id").alias("node"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("sketch"), F.first("n_shingles").alias("n")),
+        .agg(
+            F.min(F.struct("doc_id", "text_hash")).alias("text"),
+            F.first("shingles").alias("sketch"),
+            F.first("n_shingles").alias("n"),
+        ),
         "shingle-nodes",
     )
     index = materialize(_listed(nodes, k, similarity), "inverted-lists")
@@ -314,9 +306,34 @@ def near_duplicates(
     more = _exact_links(likely, nodes, docs, words, similarity)
     found = components(links.union(more))
 
-    grouped = sketches.join(found, sketches.set_id == found.node, "left").withColumn(
-        "component", F.coalesce("component", "set_id")
+    return sketches.join(found, sketches.set_id == found.node, "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
+
+
+def near_duplicates(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 64
+) -> DataFrame:
+    """Group near-duplicate documents (``doc_id``, ``text``).
+
+    A document's set holds its distinct runs of ``words`` words (the whole
+    sequence if it has fewer), with A-Z in lower case. Documents whose sets
+    reach the Jaccard ``similarity`` are linked; a group is all that links
+    reach. Returns one row per input row: ``doc_id``, ``n_shingles``,
+    ``component_id`` (the group's smallest doc_id), ``kept`` (whether the
+    document is that one).
+
+    A null, empty or blank text has no shingles and is linked with nothing.
+    Rows that repeat get a result each. Where different texts share one doc_id,
+    each text is compared on its own. Other columns are ignored. An empty table
+    gives an empty result.
+
+    Copies are one node, so a group of copies costs no pairs. Near copies are
+    first linked to the most typical member of each list that they are in.
+    Where members of a list are still apart and may be linked, they are compared
+    with each other in blocks, which return what is connected and no pairs.
+    """
+    grouped = _grouped(docs, words, similarity, k)
     smallest = (
         grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     )
@@ -328,6 +345,31 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, k: int = 64) -> DataFrame:
+    """One of the ``docs`` of each near-duplicate group, the one with the smallest doc_id.
+
+    Groups are those of ``near_duplicates``. A null doc_id comes after all
+    others. Documents without words are in no group. Of rows that repeat a
+    doc_id and its text, one is left.
+    """
+    texts = (
+        _grouped(docs, words, similarity, k)
+        .groupBy("doc_id", "text_hash", "n_shingles", "component")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    texts = materialize(texts, "near-duplicate-texts")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "n_rows")).alias("first")
+    of_groups = texts.where("n_shingles > 0").groupBy("component").agg(first)
+    kept = of_groups.select("first.doc_id", "first.text_hash", "first.n_rows").union(
+        texts.where("n_shingles = 0").select("doc_id", "text_hash", "n_rows")
+    )
+    kept = materialize(kept, "kept-texts")
+    # Only texts that repeat need their rows brought together.
+    repeated = materialize(kept.where("n_rows > 1"), "repeated-texts")
+    once = _among(docs, repeated).withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+    return _among(docs, kept.where("n_rows = 1")).union(once.select(*docs.columns))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table on four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), words=4)
