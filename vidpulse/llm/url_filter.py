@@ -127,7 +127,7 @@ def _scores(urls: DataFrame, ratios: DataFrame) -> DataFrame:
 def _threshold(scored: DataFrame) -> float:
     """The score that parts allowed from blocked URLs with the smallest sum of both error shares.
 
-    Scores are counted in steps of 0.01 between -20 and 20. Without URLs of
+    It lies midway between the scores on both sides. Scores are counted in steps of 0.01 between -20 and 20. Without URLs of
     both kinds it is 0.
     """
     step = F.greatest(F.lit(-2000), F.least(F.lit(2000), F.floor(F.col("score") * 100)))
@@ -140,11 +140,11 @@ def _threshold(scored: DataFrame) -> float:
     both = steps.withColumns({"n_allow": F.sum("allow").over(everything), "n_block": F.sum("block").over(everything)})
     best = (
         both.where("n_allow > 0 and n_block > 0")
-        .select("step", (lost - caught).alias("loss"))
-        .orderBy("loss", F.abs("step"), "step")
+        .select(((F.col("step") + F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, "step")) / 200).alias("cut"), (lost - caught).alias("loss"))
+        .orderBy("loss", F.abs("cut"), "cut")
         .first()
     )
-    return best["step"] / 100 if best else 0.0
+    return best["cut"] if best else 0.0
 
 
 def train(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> UrlModel:
