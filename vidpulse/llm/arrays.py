@@ -18,7 +18,7 @@ _powers = np.ones(1, dtype=np.uint64)
 
 
 def text_slices(
-    column: pa.Array, max_bytes: int = 4 << 20
+    column: pa.Array, max_bytes: int = 512 << 10
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole rows of about ``max_bytes``.
 

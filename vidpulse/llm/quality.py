@@ -32,33 +32,31 @@ for _k, _chars in enumerate(_CLASSES.values()):
     _CLASS[list(_chars.encode())] = _k
 
 
-def features(column: pa.Array) -> np.ndarray:
-    """One row of features a text, of whole texts; an empty or null text has zeros."""
-    made, kinds = [], len(_CLASSES) + 1
-    for _, _, data, offsets in text_slices(column):
-        sizes = np.diff(offsets)
-        row = np.repeat(np.arange(len(sizes)) * kinds, sizes)
-        count = np.bincount(row + _CLASS[data], minlength=len(sizes) * kinds)
-        count = count.reshape(-1, kinds).astype(float)
-        hashes, bounds = word_hashes(data, offsets)
-        words = np.diff(bounds).astype(float)
-        distinct = [len(np.unique(hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        by_name = dict(zip([*_CLASSES, "other"], count.T, strict=True))
-        some, letters = np.maximum(words, 1), np.maximum(by_name["upper"] + by_name["lower"], 1)
-        made.append(
-            np.stack(
-                [
-                    np.log1p(words),
-                    (sizes - by_name["space"] - by_name["line"]) / some,
-                    by_name["upper"] / letters,
-                    by_name["other"] / np.maximum(sizes, 1),
-                    np.array(distinct) / some,
-                    *(by_name[k] / some for k in ("digit", "line", "stop", "shout", "bar", "symbol", "quote")),
-                ],
-                axis=1,
-            )
-        )
-    return np.concatenate(made) if made else np.empty((0, 12))
+N_FEATURES = 12
+
+
+def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of features for each of the texts that ``text_slices`` gives; an empty one has zeros."""
+    kinds, sizes = len(_CLASSES) + 1, np.diff(offsets)
+    row = np.repeat(np.arange(len(sizes)) * kinds, sizes)
+    count = np.bincount(row + _CLASS[data], minlength=len(sizes) * kinds)
+    count = count.reshape(-1, kinds).astype(float)
+    hashes, bounds = word_hashes(data, offsets)
+    words = np.diff(bounds).astype(float)
+    distinct = [len(np.unique(hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    by_name = dict(zip([*_CLASSES, "other"], count.T, strict=True))
+    some, letters = np.maximum(words, 1), np.maximum(by_name["upper"] + by_name["lower"], 1)
+    return np.stack(
+        [
+            np.log1p(words),
+            (sizes - by_name["space"] - by_name["line"]) / some,
+            by_name["upper"] / letters,
+            by_name["other"] / np.maximum(sizes, 1),
+            np.array(distinct) / some,
+            *(by_name[k] / some for k in ("digit", "line", "stop", "shout", "bar", "symbol", "quote")),
+        ],
+        axis=1,
+    )
 
 
 class AdditiveModel:
@@ -155,6 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) -> Additiv
 
     Uses at most ``max_rows`` labels, drawn by a hash of doc_id. Null labels
     count for nothing; of several labels of one document the smallest counts.
+    Without any labelled document every text scores 0.5.
     """
     chosen = (
         labels.where(~held_out() & F.col("quality").isin(0, 1))
@@ -166,9 +165,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) -> Additiv
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = features(batch.column(1))
-            rows = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), rows], names=["quality", "x"])
+            for row, end, data, offsets in text_slices(batch.column(1)):
+                x = features(data, offsets)
+                rows = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), N_FEATURES).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], rows], names=["quality", "x"])
 
     ship_package(docs.sparkSession)
     # The labels are bounded by max_rows, so they fit a broadcast.
@@ -178,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000) -> Additiv
         .mapInArrow(run, "quality double, x array<double>")
         .toArrow()
     )
-    x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(len(rows), N_FEATURES)
     order = np.lexsort([*x.T, rows.column("quality").to_numpy()])  # the same model however rows arrive
     return AdditiveModel().fit(x[order], rows.column("quality").to_numpy()[order])
 
@@ -193,8 +193,10 @@ def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = pa.array(model.score(features(batch.column(at))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, "score"])
+            for row, end, data, offsets in text_slices(batch.column(at)):
+                score = pa.array(model.score(features(data, offsets)))
+                columns = [c[row:end] for c in batch.columns]
+                yield pa.RecordBatch.from_arrays([*columns, score], names=[*batch.schema.names, "score"])
 
     ship_package(docs.sparkSession)
     return kept.mapInArrow(run, StructType(list(kept.schema)).add("score", "double"))
