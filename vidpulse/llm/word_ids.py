@@ -21,7 +21,8 @@ class WordIds(dict):
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        # A full stop or comma after a letter is a word of its own, unless the letter ends in an accent once lower-cased.
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and word[-2].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and not word.islower() and word.lower() != word and self.lower_case:
             ids = self[word.lower()]
