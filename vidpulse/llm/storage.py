@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from vidpulse.session import run_dir
 
@@ -25,6 +26,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample(df: DataFrame, rows: int) -> list[Row]:
+    """About ``rows`` distinct rows of a table, or all if it has no more, in a fixed order.
+
+    Each task keeps the rows whose hash is below a bound that the table's size
+    sets, so what reaches the driver does not grow with the table.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    chosen = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 40)) < int(share * (1 << 40))
+    return df.where(chosen).distinct().orderBy(*df.columns).collect()
+
+
 def write_file(uri: str, chunks) -> int:
     """Write byte chunks to a file of any store that pyarrow reaches; return its size.
 

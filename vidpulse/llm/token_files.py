@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidpulse.llm.storage import materialize, open_file, table, write_file
+from vidpulse.llm.storage import materialize, open_file, sample, table, write_file
 from vidpulse.llm.word_ids import WordIds
 from vidpulse.session import run_dir, ship_package
 
@@ -67,8 +67,8 @@ def write_token_files(
     """Encode documents (``doc_id``, ``text``) and write them to ``path`` in ascending doc_id.
 
     ``model`` is the tokenizer's JSON. ``end_id`` follows each document; a null
-    text counts as empty. The dictionary is trained on ``dictionary_rows``
-    documents of at most 20,000 characters, drawn by a hash of their ids.
+    text counts as empty. The dictionary is trained on about
+    ``dictionary_rows`` different texts of at most 20,000 characters, drawn by hash.
     Returns the manifest, one row a file: ``shard`` (its place in the order),
     ``path``, ``n_tokens``. Rows of one doc_id are ordered by text; null ids
     come first. An empty table gives an empty manifest.
@@ -77,13 +77,7 @@ def write_token_files(
     ship_package(spark)
     encode = WordIds(model)
     width = np.dtype(encode.dtype).itemsize
-    samples = (
-        docs.where("length(text) between 1 and 20000")
-        .orderBy(F.xxhash64("doc_id"), "text")
-        .limit(dictionary_rows)
-        .select("text")
-        .collect()
-    )
+    samples = sample(docs.select("text").where("length(text) between 1 and 20000"), dictionary_rows)
     dictionary = train_dictionary([encode.encode(r[0]).tobytes() for r in samples], dictionary_size)
     digest = hashlib.sha256(dictionary).digest()
     write_file(f"{path}/dictionary-{digest.hex()}", [dictionary])

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.storage import materialize, open_file, table, write_file
+from vidpulse.llm.storage import materialize, open_file, sample, table, write_file
 from vidpulse.session import run_dir, ship_package
 
 _SKIPPABLE = (0x184D2A5D).to_bytes(4, "little")  # the frame type that holds a dictionary
@@ -102,20 +102,14 @@ def write_archive(
 
     A null html has an empty payload. Pages that repeat another's payload
     become revisits; see ``with_revisits``. The dictionary is trained on the
-    records of ``dictionary_rows`` pages of at most 50,000 characters, drawn by
-    a hash of their ids. Returns the manifest: ``path`` and ``n_records`` of
+    records of about ``dictionary_rows`` pages of at most 50,000 characters, drawn
+    by hash. Returns the manifest: ``path`` and ``n_records`` of
     each file. An empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     ship_package(spark)
-    sample = (
-        pages.where("coalesce(length(html), 0) <= 50000")
-        .orderBy(F.xxhash64("page_id"), "html")
-        .limit(dictionary_rows)
-        .select("page_id", "url", "html")
-        .collect()
-    )
-    raw = [record(r[0], r[1], (r[2] or "").encode(), None, date) for r in sample]
+    short = pages.select("page_id", "url", "html").where("coalesce(length(html), 0) <= 50000")
+    raw = [record(r[0], r[1], (r[2] or "").encode(), None, date) for r in sample(short, dictionary_rows)]
     try:
         dictionary = zstandard.train_dictionary(dictionary_size, raw).as_bytes() if len(raw) > 7 else b""
     except zstandard.ZstdError:  # too little to learn from
