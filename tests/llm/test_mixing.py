@@ -46,6 +46,15 @@ def test_sources_come_near_their_targets(spark):
     assert sum(len(k[2].split()) * n for k, n in got.items()) == sum(taken.values())
 
 
+def test_the_mix_keeps_its_weights_all_along(spark):
+    # Texts made up for the test: weights 5 and 2 for sources of equal size.
+    rows = [(i, "ab"[i % 2], f"{i} b c d") for i in range(4000)]
+    out = mixed(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for begin in range(0, len(out) - 500, 500):
+        share = sum(r["source"] == "a" for r in out[begin : begin + 500]) / 500
+        assert share == pytest.approx(5 / 7, abs=0.02)
+
+
 def test_nothing_to_mix(spark):
     empty = spark.createDataFrame([(1, "a", None)], "doc_id long, source string, text string")
     assert [r["taken"] for r in mixing_plan(empty).collect()] == [0]

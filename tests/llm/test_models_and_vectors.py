@@ -23,6 +23,26 @@ def test_quality_is_learned_and_held_out(spark):
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 5 != 0) for r in out if r["doc_id"] < 600)
 
 
+def test_quality_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (7, 1)], "doc_id long, quality int")
+    for d, n in ((docs, 2), (docs.limit(0), 0)):
+        out = quality.with_quality(d, quality.train(d, labels)).collect()
+        assert len(out) == n and all(r["score"] == 0.5 for r in out)
+
+
+def test_scores_equal_a_plain_sum_of_tables():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 4))
+    model = quality.AdditiveModel(rounds=100).fit(x, (x[:, 0] * x[:, 1] + x[:, 2] > 0).astype(float))
+    for row, score in zip(x, model.score(x), strict=True):
+        bins = [sum(v >= e for e in edges) for v, edges in zip(row, model.edges, strict=True)]
+        total = model.base + sum(model.single[k][b] for k, b in enumerate(bins))
+        total += sum(table[bins[a]][bins[b]] for table, (a, b) in zip(model.double, model.pairs, strict=True))
+        assert score == 1 / (1 + np.exp(-total)) or abs(score - 1 / (1 + np.exp(-total))) < 1e-12
+    assert ((model.score(x) > 0.5) == (x[:, 0] * x[:, 1] + x[:, 2] > 0)).mean() > 0.9
+
+
 def test_language_and_texts_without_letters(spark):
     # Two languages made up for the test.
     rng = random.Random(2)
@@ -34,6 +54,11 @@ def test_language_and_texts_without_letters(spark):
     got = {r["doc_id"]: r for r in language.identify(docs.select("doc_id", "text").union(odd), models).collect()}
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (900, 901, 902))
+    limit = language.calibrate(docs, models)
+    new = docs.select("doc_id", "text").union(spark.createDataFrame([(903, text("wxyz"))], "doc_id long, text string"))
+    rejected = {r["doc_id"] for r in language.identify(new, models, limit).collect() if r["lang_pred"] == "und"}
+    assert 903 in rejected and len(rejected) <= 2
+    assert language.identify(docs.limit(0), models).count() == 0
 
 
 def test_vectors_match_brute_force(spark):

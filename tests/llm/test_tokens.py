@@ -13,6 +13,7 @@ from vidpulse.llm.token_files import TokenFile, token_index, write_token_files
 TEXTS = [
     None, "", " ", "a", "It's  I'LL,\tdon't. ", "x" * 3000, "é Ü  z 　 日本 語 ΟΔΟΣ", "a\0 b\0", "a \n b\n\n c",
     "<|endoftext|> a", "H̱ é É, x.", "12 34,,, ..", "\x1c a\x85b", "word " * 20_000, "same text", "same text",
+    "TÜRKİYE CUMHURİYETİ. EVİ, ev",
 ]
 
 

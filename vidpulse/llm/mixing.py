@@ -58,8 +58,9 @@ def mixing_plan(
 
     Returns one row per distinct input row, with ``n_rows`` (how often the row
     occurs), ``text_hash``, ``size`` in words, ``source_size``, ``target``
-    (both of its source), ``copies`` (0 to ``repeats``) and ``taken`` (words,
-    copies counted).
+    (both of its source), ``copies`` (0 to ``repeats``), ``taken`` (words,
+    copies counted) and ``finish``, the first copy's finish time. Each further
+    copy finishes ``source_size / target`` later.
 
     Equal rows get equal results. Empty and null texts have size 0 and are
     never taken. Null is a source like any other. The result depends on the
@@ -132,24 +133,29 @@ def mixing_plan(
     copies = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(turns, F.lit(repeats)))).otherwise(0)
     return queued.withColumn("copies", copies.cast("int")).select(
         "doc_id", "source", "text_hash", "n_rows", "size", "source_size", "target", "copies",
-        (F.col("size") * F.col("copies")).alias("taken"),
+        (F.col("size") * F.col("copies")).alias("taken"), F.try_divide("sent", "target").alias("finish"),
     )
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it; see ``mixing_plan``."""
+    """The documents of the mix in the order of their finish times, each as often as the mix takes it.
+
+    See ``mixing_plan``. Sources keep their weights from the first row to the last.
+    """
     plan = mixing_plan(docs, **settings).where("copies > 0").select(
         F.col("doc_id").alias("d"),
         F.col("source").alias("s"),
         F.col("text_hash").alias("h"),
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("turn"),
+        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn"),
+        "finish", "source_size", "target",
     )
+    finish = plan["finish"] + plan["turn"] * plan["source_size"] / plan["target"]
     same = (
         docs["doc_id"].eqNullSafe(plan["d"])
         & docs["source"].eqNullSafe(plan["s"])
         & (F.xxhash64(docs["text"]) == plan["h"])
     )
-    return docs.join(plan, same).select(*[docs[c] for c in docs.columns])
+    return docs.join(plan, same).orderBy(finish, plan["h"]).select(*[docs[c] for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
