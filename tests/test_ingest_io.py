@@ -1,6 +1,7 @@
 """Ingest runs, NDJSON round trips and the plans Spark picks for them."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,38 @@ def test_keyed_sample_limits_groups_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_line_numbers_of_a_file_in_many_splits(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    rng = random.Random(5)
+    files = {f"{name}.json": ["é" * rng.randrange(90) for _ in range(n)] for name, n in (("a", 400), ("b", 1), ("c", 57))}
+    for name, lines in files.items():
+        with open(f"{scratch}/landing/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + ("\n" if name != "c.json" or not lines[-1] else ""))
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        assert spark.read.text(f"{scratch}/landing").rdd.getNumPartitions() > 20
+        got = ndjson.read_landing_lines(spark, f"{scratch}/landing/*.json").collect()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    want = {(f"landing/{name}", i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_text_after_the_object_makes_a_line_bad(spark):
+    lines = ['{"post_id":"a"}] junk', '{"post_id":"a"}]', '{"post_id":"a"},{}', '{"post_id":"a"} x', ' {"post_id":"a"} ', '[{"post_id":"a"}]', "null",
+             '{"post_id":[1],"ts":1.5,"lang":true}']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_no int, line string")
+    assert [r.line_no for r in ndjson.parse_post_lines(df).where("post_id = 'a'").collect()] == [4]
+    checked = {r.line_no: r for r in ndjson.line_checks(df).collect()}
+    assert [i for i, r in checked.items() if not r.bad] == [4]
+    assert checked[7].bad_fields == ["post_id", "lang", "ts"] and not any(checked[i].bad_fields for i in range(7))
+
+
 def test_landing_lines_keep_positions(spark, scratch):
     import os
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +22,16 @@ def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name))
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A table that may not exist yet: None where its folder is missing or empty. Other errors propagate."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_evolving(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a folder whose files gained columns over time as one table.
 
