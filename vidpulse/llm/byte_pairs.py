@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vidpulse.llm.arrays import text_slices
 from vidpulse.llm.storage import table
 from vidpulse.session import ship_package
 
@@ -76,7 +77,6 @@ class BytePairs:
 
         self.ranks, self.pattern, self.limit, self.longest = ranks, pattern, limit, longest
         self.split = regex.compile(pattern).findall
-        self.gap = re.compile(r"\s\s|\s\Z|\A\s").search
         self.words: dict[str, str] = {}
         self.pieces: dict[str, str] = {}
         self.runs: dict[str, bytes] = {}
@@ -134,30 +134,42 @@ class BytePairs:
             "ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
-    def encode(self, texts: list[str]) -> list[str]:
-        """Ids of each text in decimal: a space between ids, a line feed between words."""
-        # Where white space stands alone, a word with the space before it splits on its own.
-        words = [
-            [t] if "\0" in t or self.gap(t) else t.replace(" ", "\0 ").split("\0") for t in texts
-        ]
+    def _split(self, word: str) -> list[str]:
+        return [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.split(word)
+
+    def _ids(self, words: list[str]) -> list[str]:
+        """Ids of different words in decimal, a space between them."""
         if len(self.words) > self.limit:
             self.words = {}
         if len(self.pieces) > self.limit:
             self.pieces = {}
-        new = {w for parts in words for w in parts} - self.words.keys()
-        split = {w: self.split(w) for w in new}
+        split = {w: self._split(w) for w in words if w not in self.words}
         self._merge([p for p in {p for parts in split.values() for p in parts} if p not in self.pieces])
         found = {w: " ".join(map(self.pieces.__getitem__, parts)) for w, parts in split.items()}
         self.words.update((w, ids) for w, ids in found.items() if len(w) <= self.longest)
         get = self.words.get
-        return ["\n".join([get(w) or found.get(w, "") for w in parts]) for parts in words]
+        return [get(w) or found[w] for w in words]
 
-    def decode(self, texts: list[str]) -> list[bytes]:
-        """Bytes of ids as ``encode`` writes them."""
-        runs = [t.split("\n") for t in texts]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text in decimal: a space between ids, a line feed between words."""
+        ((_, _, data, offsets),) = text_slices(texts, 1 << 62)
+        # A piece always begins at a space that text follows; beyond ASCII the next character may be white space.
+        edge = np.zeros(len(data) + 1, dtype=bool)
+        edge[:-2] = (data[:-1] == 32) & (data[1:] > 32) & (data[1:] < 127)
+        edge[offsets] = True
+        bounds = np.flatnonzero(edge)
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+        # Each different word is looked up once; Arrow puts the texts together again.
+        words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers).dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.string()).take(words.indices)
+        first = np.searchsorted(bounds, offsets).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(first), ids), "\n")
+
+    def _bytes(self, runs: list[str]) -> list[bytes]:
+        """Bytes of different runs of ids."""
         if len(self.runs) > self.limit:
             self.runs = {}
-        new = list({r for parts in runs for r in parts if r} - self.runs.keys())
+        new = [r for r in runs if r and r not in self.runs]
         found: dict[str, bytes] = {"": b""}
         for at in range(0, len(new), 50_000):
             part = new[at : at + 50_000]
@@ -173,7 +185,14 @@ class BytePairs:
             found.update(zip(part, (b.encode("latin-1") for b in raw), strict=True))
         self.runs.update((r, raw) for r, raw in found.items() if len(r) <= 4 * self.longest)
         get = self.runs.get
-        return [b"".join([get(r) or found[r] for r in parts]) for parts in runs]
+        return [get(r) or found[r] for r in runs]
+
+    def decode(self, texts: pa.Array) -> pa.Array:
+        """Bytes of ids as ``encode`` writes them."""
+        runs = pc.split_pattern(texts, "\n")
+        words = runs.flatten().dictionary_encode()
+        raw = pa.array(self._bytes(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, raw), b"")
 
 
 _open: dict[int, BytePairs] = {}
@@ -188,17 +207,6 @@ def _shared(ranks, pattern: str) -> BytePairs:
     return _open[key]
 
 
-def _slices(column: pa.Array, max_chars: int = 2 << 20) -> Iterable[list[str]]:
-    part, chars = [], 0
-    for text in column.to_pylist():
-        part.append(text or "")
-        chars += len(part[-1])
-        if chars > max_chars:
-            yield part
-            part, chars = [], 0
-    yield part
-
-
 def _map_texts(df: DataFrame, source: str, steps: dict[str, str], ranks, pattern: str) -> DataFrame:
     """Add a column per step with what that method of ``BytePairs`` makes of the column before.
 
@@ -213,13 +221,13 @@ def _map_texts(df: DataFrame, source: str, steps: dict[str, str], ranks, pattern
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, row = _shared(shared, pattern), 0
-            for part in _slices(batch.column(at)):
-                columns = [c[row : row + len(part)] for c in batch.columns]
-                row += len(part)
+            pairs = _shared(shared, pattern)
+            for row, end, _, _ in text_slices(batch.column(at), 2 << 20):
+                columns = [c[row:end] for c in batch.columns]
+                part = columns[at].fill_null("")
                 for method in steps.values():
                     part = getattr(pairs, method)(part)
-                    columns.append(pa.array(part, pa.binary() if method == "decode" else pa.string()))
+                    columns.append(part)
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, *steps])
 
     kept = df.select(*names)
