@@ -40,8 +40,8 @@ WITH RECURSIVE tokens(piece, place, id, step) AS (
     FROM tokens t JOIN (
         SELECT p.piece, min((m.new_id::BIGINT << 40) | (p.place::BIGINT << 20) | p.next_place) AS merge
         FROM (SELECT piece, place, lead(place) OVER w AS next_place,
-                     (id::BIGINT << 32) | lead(id) OVER w AS pair
-              FROM tokens WINDOW w AS (PARTITION BY piece ORDER BY place)) p
+                     CASE WHEN lead(piece) OVER w = piece THEN (id::BIGINT << 32) | lead(id) OVER w END AS pair
+              FROM tokens WINDOW w AS (ORDER BY piece, place)) p
         JOIN merges m ON m.pair = p.pair
         GROUP BY p.piece
     ) best ON t.piece = best.piece AND t.place <> (best.merge & 1048575)
