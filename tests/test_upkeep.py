@@ -59,3 +59,14 @@ def test_best_model_scores_every_video(spark, sf0001, scratch):
     rows = run.collect()
     assert len(rows) == spark.read.parquet(features).count() == spark.read.parquet(f"{scratch}/history").count()
     assert all(0 <= r.score <= 1 for r in rows) and len({r.model for r in rows}) == 1
+
+
+def test_best_model_with_one_positive_label(spark, scratch):
+    rows = [(f"v{i}", 10 * i, i, int(i == 39)) for i in range(40)]
+    videos = spark.createDataFrame(rows, "video_id string, engagement_24h long, uniq_authors_est long, label int")
+    videos.write.parquet(f"{scratch}/features")
+    run = training.score_with_best_model(
+        spark, f"{scratch}/features", f"{scratch}/history", f"{scratch}/model", "2024-03-15 00:00:00", (models.LOGISTIC,)
+    )
+    scores = {r.video_id: r.score for r in run.collect()}
+    assert len(scores) == 40 and max(scores, key=scores.get) == "v39"

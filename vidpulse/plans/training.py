@@ -116,11 +116,16 @@ def score_with_best_model(
     the other half compares them by AUC-PR. The best is trained again on all
     videos and saved to the new folder ``model_path``; the saved copy scores.
     Appends ``video_id, score, event_time`` to the history and returns these
-    with the ``model``'s name. A single label class is rejected.
+    with the ``model``'s name. A single label class is rejected. Where a class is
+    so rare that one half has none of it, all videos train and compare.
     """
     videos = models.training_rows(read_table(spark, features_path))
     unseen = F.pmod(F.xxhash64("video_id"), F.lit(2)) == 1
-    results = models.compare_models(videos.where(~unseen), candidates, evaluation=videos.where(unseen)).collect()
+    halves = videos.groupBy("_y").agg(F.count_if(unseen).alias("unseen"), F.count_if(~unseen).alias("seen")).collect()
+    seen, compared = videos, videos
+    if all(c["unseen"] and c["seen"] for c in halves):
+        seen, compared = videos.where(~unseen), videos.where(unseen)
+    results = models.compare_models(seen, candidates, evaluation=compared).collect()
     for r in results:
         log.info("%s: AUC-PR %.4f on unseen videos", r["name"], r["aucpr"])
     best = max(results, key=lambda r: r["aucpr"])["name"]
