@@ -1,21 +1,23 @@
 """Pareto front (skyline) of a table, distributed and exact.
 
-Objectives are flipped so that larger is better everywhere. Three passes:
-
-1. Among points equal on all objectives but the last, only the best on the
-   last can survive, so a grouped aggregate keeps one point per prefix.
-2. Each partition drops the points that other points of the same partition
-   dominate. That is safe because dominance is transitive (Borzsonyi,
-   Kossmann and Stocker, "The Skyline Operator", ICDE 2001).
-3. The survivors are hashed into blocks of bounded size, and every pair of
-   blocks is checked in its own task (a blocked theta join, as in Okcan and
-   Riedewald, SIGMOD 2011). No task holds more than two blocks, and no pair
-   of points is ever emitted as a row.
+Objectives are flipped so that larger is better everywhere. Among points equal
+on all objectives but the last, only the best on the last can survive, so a
+grouped aggregate first keeps one point per prefix. Then:
+
+1. Quantiles cut each objective but the last into ranges, which form a grid. For
+   each cell one number is enough: the best last objective among points that are
+   ahead of the cell on all other objectives. A point below that number is
+   dominated. The grid has at most ``GRID_CELLS`` cells, whatever the input.
+2. A point that is left can only be dominated by one in the same range of some
+   objective. So each point is sent once per objective to the others of its range,
+   and compared with those alone. Ranges of more than ``BLOCK_ROWS`` points are
+   split into blocks, each pair of which is compared in its own task.
+
+No task holds more than two blocks, and no pair of points becomes a row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,8 +28,12 @@ from pyspark.sql import types as T
 
 from vidpulse.session import ship_package, shared_dir
 
-# Survivors per block in the final pass; a task compares two blocks.
+# Points per block; a task compares two blocks.
 BLOCK_ROWS = 4096
+# Cells of the grid, all objectives but the last together.
+GRID_CELLS = 1 << 18
+# Ranges of one objective at most.
+_MAX_RANGES = 1024
 # Candidate rows compared at once against a set of dominators.
 _CHUNK = 256
 
@@ -42,35 +48,102 @@ def dominated_mask(cand: np.ndarray, dom: np.ndarray) -> np.ndarray:
     if len(cand) == 0 or len(dom) == 0:
         return out
     for s in range(0, len(cand), _CHUNK):
-        c = cand[s : s + _CHUNK][:, None, :]
-        hit = np.zeros(c.shape[0], dtype=bool)
+        c = cand[s : s + _CHUNK]
+        hit = np.zeros(len(c), dtype=bool)
         for t in range(0, len(dom), 4 * _CHUNK):
-            d = dom[t : t + 4 * _CHUNK][None, :, :]
-            hit |= ((d >= c).all(axis=2) & (d > c).any(axis=2)).any(axis=1)
+            d = dom[t : t + 4 * _CHUNK]
+            as_good = np.ones((len(c), len(d)), dtype=bool)
+            better = np.zeros((len(c), len(d)), dtype=bool)
+            for k in range(cand.shape[1]):
+                as_good &= d[:, k] >= c[:, k, None]
+                better |= d[:, k] > c[:, k, None]
+            hit |= (as_good & better).any(axis=1)
         out[s : s + _CHUNK] = hit
     return out
 
 
-def local_front(points: np.ndarray) -> np.ndarray:
-    """Rows of ``points`` that no other row dominates."""
-    if len(points) == 0:
-        return points
-    order = np.argsort(-points.sum(axis=1), kind="stable")
-    pts = points[order]
-    keep = ~dominated_mask(pts, pts)
-    return pts[keep]
+def _front_of_all(cols: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [b[cols] for b in batches]
+        if rows:
+            points = pd.concat(rows)
+            values = points.to_numpy(dtype=float)
+            yield points[~dominated_mask(values, values)]
+
+    return run
+
+
+def range_ends(quantiles: Sequence[float]) -> np.ndarray:
+    """Upper ends of ranges from ascending quantiles; a value that fills several gets a range of its own."""
+    ends, times = np.unique(np.asarray(quantiles, dtype=float), return_counts=True)
+    return np.unique(np.concatenate([ends, np.nextafter(ends[times > 1], -np.inf)]))
+
+
+class Grid:
+    """Ranges of all objectives but the last, and what is ahead of each cell.
+
+    ``single[a][i]`` tells whether range ``i`` of objective ``a`` holds one value
+    only. Points in such a range are equally good there, so they count as ahead.
+    """
+
+    def __init__(self, ends: list[np.ndarray], cells: pd.DataFrame):
+        self.ends = ends
+        places = [cells[f"_b{a}"].to_numpy() for a in range(len(ends))]
+        # One more range at the end of each axis, in which there is nothing.
+        best = np.full([len(e) + 2 for e in ends], -np.inf)
+        filled = np.zeros(best.shape, dtype=bool)
+        best[tuple(places)] = cells["_best"].to_numpy()
+        filled[tuple(places)] = True
+        self.single = []
+        for a, place in enumerate(places):
+            best = np.flip(np.maximum.accumulate(np.flip(best, a), a), a)
+            filled = np.flip(np.logical_or.accumulate(np.flip(filled, a), a), a)
+            low, high = np.full(best.shape[a], np.inf), np.full(best.shape[a], -np.inf)
+            np.minimum.at(low, place, cells[f"_low{a}"].to_numpy())
+            np.maximum.at(high, place, cells[f"_high{a}"].to_numpy())
+            self.single.append(low == high)
+        self.best, self.filled = best, filled
+
+    def places(self, points: np.ndarray) -> list[np.ndarray]:
+        return [np.searchsorted(e, points[:, a]) for a, e in enumerate(self.ends)]
+
+    def is_beaten(self, points: np.ndarray) -> np.ndarray:
+        """Whether the grid alone shows that a point is dominated."""
+        places, last = self.places(points), points[:, -1]
+        single = [s[p] for s, p in zip(self.single, places)]
+        ahead = [np.where(s, p, p + 1) for s, p in zip(single, places)]
+        all_single = np.logical_and.reduce(single)
+        at = tuple(ahead)
+        beaten = self.filled[at] & np.where(all_single, self.best[at] > last, self.best[at] >= last)
+        for a in range(len(places)):
+            # Equal on the last objective, and better on this one.
+            at = tuple(p + 1 if b == a else p for b, p in enumerate(places))
+            beaten |= all_single & self.filled[at] & (self.best[at] >= last)
+        return beaten
+
+
+def _with_places(cols: list[str], ends: list[np.ndarray]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b.assign(**{f"_b{a}": np.searchsorted(e, b[cols[a]].to_numpy()) for a, e in enumerate(ends)})
 
+    return run
+
+
+def _left_by_grid(cols: list[str], grid: Grid):
+    """Points that the grid does not rule out, with the ranges in which to compare them."""
 
-def _prune_partitions(cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        window = np.empty((0, len(cols)))
         for b in batches:
-            pts = b[cols].to_numpy(dtype=float)
-            pts = pts[~dominated_mask(pts, window)]
-            pts = local_front(pts)
-            window = window[~dominated_mask(window, pts)]
-            window = np.vstack([window, pts])
-        yield pd.DataFrame(window, columns=cols)
+            points = b[cols].to_numpy(dtype=float)
+            keep = ~grid.is_beaten(points)
+            left = b.loc[keep, cols]
+            places = grid.places(points[keep])
+            # Ranges of all objectives are numbered together; -1 where nothing is left to compare.
+            codes = [
+                np.where(grid.single[a][p], -1, a * (_MAX_RANGES * 2 + 2) + p) for a, p in enumerate(places)
+            ]
+            yield left.assign(_ranges=list(np.stack(codes, axis=1).astype(np.int32)))
 
     return run
 
@@ -84,11 +157,53 @@ def _dominated_in_block(cols: list[str]):
     return run
 
 
+def _grid_of(points: DataFrame, cols: list[str], schema: T.StructType, ranges: int) -> Grid:
+    steps = [i / ranges for i in range(1, ranges)]
+    ends = [range_ends(q) for q in points.approxQuantile(cols[:-1], steps, 1 / (4 * ranges))]
+    placed = T.StructType(schema.fields + [T.StructField(f"_b{a}", T.LongType()) for a in range(len(ends))])
+    extremes = [f(c).alias(f"{n}{a}") for a, c in enumerate(cols[:-1]) for f, n in ((F.min, "_low"), (F.max, "_high"))]
+    cells = (
+        points.mapInPandas(_with_places(cols, ends), placed)
+        .groupBy(*[f"_b{a}" for a in range(len(ends))])
+        .agg(F.max(cols[-1]).alias("_best"), *extremes)
+    )
+    return Grid(ends, cells.toPandas())
+
+
+def _front(points: DataFrame, cols: list[str], block_rows: int, grid_cells: int) -> DataFrame:
+    """Rows of ``points`` (distinct, no two alike in all columns but the last) that no other dominates."""
+    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in cols])
+    points = points.checkpoint()
+    if points.count() <= block_rows:
+        return points.coalesce(1).mapInPandas(_front_of_all(cols), schema)
+    ranges = max(2, min(_MAX_RANGES, int(grid_cells ** (1 / (len(cols) - 1)))))
+    grid = _grid_of(points, cols, schema, ranges)
+    with_ranges = T.StructType(schema.fields + [T.StructField("_ranges", T.ArrayType(T.IntegerType()))])
+    left = points.mapInPandas(_left_by_grid(cols, grid), with_ranges).checkpoint()
+    members = left.select(*cols, F.explode("_ranges").alias("_range")).where("_range >= 0")
+    sizes = members.groupBy("_range").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("_blocks"))
+    # One row a range, so at most a few thousand.
+    members = members.join(F.broadcast(sizes), "_range").withColumn("_b", F.pmod(F.xxhash64(*cols), "_blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    cand = members.select(*cols, "_range", F.col("_b").alias("_i"), every.alias("_j"))
+    # New names for the same columns, so that Spark can tell the two sides apart.
+    renamed = [F.col(c).alias(c) for c in [*cols, "_range"]]
+    dom = members.select(*renamed, every.alias("_i"), F.col("_b").alias("_j"))
+    beaten = (
+        cand.groupBy("_range", "_i", "_j")
+        .cogroup(dom.groupBy("_range", "_i", "_j"))
+        .applyInPandas(_dominated_in_block(cols), schema)
+        .distinct()
+    )
+    return left.select(*cols).join(beaten, cols, "left_anti")
+
+
 def skyline(
     df: DataFrame,
     maximize: Sequence[str] = (),
     minimize: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
+    grid_cells: int = GRID_CELLS,
 ) -> DataFrame:
     """Distinct objective points of ``df`` that no other point dominates.
 
@@ -105,28 +220,13 @@ def skyline(
     pts = df.where(ok).select(
         *[(F.col(c).cast("double") * F.lit(sign)).alias(f) for (c, sign), f in zip(objectives, flipped)]
     )
-    schema = T.StructType([T.StructField(f, T.DoubleType()) for f in flipped])
     if len(flipped) > 1:
-        pts = pts.groupBy(*flipped[:-1]).agg(F.max(flipped[-1]).alias(flipped[-1]))
+        shared_dir(df.sparkSession)
+        ship_package(df.sparkSession)
+        best = pts.groupBy(*flipped[:-1]).agg(F.max(flipped[-1]).alias(flipped[-1]))
+        front = _front(best, flipped, block_rows, grid_cells)
     else:
-        pts = pts.agg(F.max(flipped[0]).alias(flipped[0])).where(F.col(flipped[0]).isNotNull())
-    shared_dir(df.sparkSession)
-    ship_package(df.sparkSession)
-    # Cut the lineage: the survivors are counted, then read twice more.
-    survivors = pts.mapInPandas(_prune_partitions(flipped), schema).checkpoint(eager=True)
-    n = survivors.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    tagged = survivors.withColumn("_b", F.pmod(F.xxhash64(*flipped), F.lit(blocks)).cast("int"))
-    ids = F.sequence(F.lit(0), F.lit(blocks - 1))
-    cand = tagged.select(*flipped, F.col("_b").alias("_i"), F.explode(ids).alias("_j"))
-    dom = tagged.select(*flipped, F.explode(ids).alias("_i"), F.col("_b").alias("_j"))
-    beaten = (
-        cand.groupBy("_i", "_j")
-        .cogroup(dom.groupBy("_i", "_j"))
-        .applyInPandas(_dominated_in_block(flipped), schema)
-        .distinct()
-    )
-    front = survivors.join(beaten, flipped, "left_anti")
+        front = pts.agg(F.max(flipped[0]).alias(flipped[0])).where(F.col(flipped[0]).isNotNull())
     return front.select(
         *[
             (F.col(f) * F.lit(sign)).cast(df.schema[c].dataType).alias(c)
