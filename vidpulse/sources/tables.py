@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +50,38 @@ def partitioned_append(
     df.write.mode("append").partitionBy(*cols).format(fmt).save(path)
 
 
+def append_once(
+    rows: Callable[[], DataFrame], spark: SparkSession, path: str, run: str, cols: tuple[str, ...] = ()
+) -> None:
+    """Append the result of ``rows()`` to a Parquet table, once however often this is called for one ``run``.
+
+    The rows are first written to a folder inside the table that readers ignore;
+    their files are then moved to the table. A call that follows a stopped one
+    finds the rows written already and moves only what is left.
+    """
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    attempts = to_path(f"{path}/_ingest/{run}")
+    tries = [s.getPath() for s in fs.listStatus(attempts)] if fs.exists(attempts) else []
+    complete = [t for t in tries if fs.exists(to_path(t, "_SUCCESS"))]
+    if complete:
+        staged = complete[0]
+    else:
+        staged = to_path(attempts, uuid.uuid4().hex)
+        rows().write.partitionBy(*cols).parquet(staged.toString())
+
+    def move(source, target) -> None:
+        for item in fs.listStatus(source):
+            name = item.getPath().getName()
+            if item.isDirectory():
+                fs.mkdirs(to_path(target, name))
+                move(item.getPath(), to_path(target, name))
+            elif name != "_SUCCESS" and not fs.rename(item.getPath(), to_path(target, name)):
+                raise OSError(f"could not move {item.getPath()} to {target}")
+
+    move(staged, to_path(path))
+
+
 def snapshot_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``path``. The plan must not read ``path`` itself."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -1,28 +1,13 @@
 """First-arrival deduplication of a stream, with late rows dropped first.
 
 Each micro-batch loses the rows whose event time is at or before its watermark
-(a null time is never late), then keeps one row of each id not kept before.
-
-``first_on_time`` knows an id forever. ``first_within_delay`` forgets an id once
-the watermark passes its kept event time plus the delay, so a much later copy
-is kept again and the state does not grow without end. Spark's own
-``dropDuplicatesWithinWatermark`` forgets ids one micro-batch after that, so
-this one is a stateful operator of its own.
+(a null time is never late), then keeps one row of each id not kept before. An
+id is known forever; ``bounded`` has a stream that forgets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from vidpulse.session import ship_package
-
-_STATE_SCHEMA = T.StructType([T.StructField("kept_ms", T.LongType())])
 
 
 def first_on_time(stream: DataFrame, key: str = "post_id") -> DataFrame:
@@ -38,60 +23,3 @@ def first_on_time(stream: DataFrame, key: str = "post_id") -> DataFrame:
 # Late rows are those behind the watermark of their own micro-batch. With several
 # stateful steps Spark would otherwise judge them by that of the batch before.
 FIRST_ON_TIME_CONF = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
-
-def _first_arrival(delay_ms: int, columns: list[str]):
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        wm = state.getCurrentWatermarkMs()
-        rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
-        if wm > 0 and len(rows):
-            rows = rows[~(rows["_ms"] <= wm).fillna(False).to_numpy(dtype=bool)]
-        if len(rows) == 0:
-            return
-        if state.exists:
-            kept_ms = state.get[0]
-            if kept_ms is not None and kept_ms + delay_ms > wm:
-                return
-        first = rows.iloc[:1]
-        t = first["_ms"].iloc[0]
-        kept_ms = None if pd.isna(t) else int(t)
-        state.update((kept_ms,))
-        if kept_ms is not None and kept_ms + delay_ms > wm:
-            state.setTimeoutTimestamp(kept_ms + delay_ms)
-        yield first[columns]
-
-    return run
-
-
-def first_within_delay(
-    stream: DataFrame, key: str = "post_id", time_col: str = "event_time", delay_ms: int = 600_000
-) -> DataFrame:
-    """Like ``first_on_time``, but a key counts anew ``delay_ms`` after its kept row.
-
-    Event times cross into Python as epoch milliseconds, so the result is the
-    same in any session time zone. Start the query under
-    ``FIRST_WITHIN_DELAY_CONF``.
-    """
-    ship_package(stream.sparkSession)
-    kept = T.StructType([f for f in stream.schema if f.name != time_col] + [T.StructField("_ms", T.LongType())])
-    first = stream.withColumn("_ms", F.unix_millis(time_col)).groupBy(key).applyInPandasWithState(
-        _first_arrival(delay_ms, kept.names),
-        outputStructType=kept,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return first.withColumn(time_col, F.timestamp_millis("_ms")).select(*stream.columns)
-
-
-# The kept rows get a watermark of their own for later window aggregation; "max"
-# makes the query's watermark follow all rows rather than the kept ones. The
-# operator emits only rows after the watermark, which Spark's conservative check
-# for chained stateful operators cannot see, so that check is off.
-FIRST_WITHIN_DELAY_CONF = {
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
-}

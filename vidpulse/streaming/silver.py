@@ -18,16 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse.operators import events, windows
 from vidpulse.sources.ndjson import read_landing_stream
-from vidpulse.streaming.dedup import (
-    FIRST_ON_TIME_CONF,
-    FIRST_WITHIN_DELAY_CONF,
-    first_on_time,
-    first_within_delay,
-)
+from vidpulse.streaming.dedup import FIRST_ON_TIME_CONF, first_on_time
 
 # How far behind the latest event time a row may arrive and still count.
 WATERMARK_DELAY = "10 minutes"
-WATERMARK_DELAY_MS = 600_000
 
 
 def on_time_posts(posts: DataFrame, delay: str = WATERMARK_DELAY, lang: str = events.DEFAULT_LANG) -> DataFrame:
@@ -36,25 +30,12 @@ def on_time_posts(posts: DataFrame, delay: str = WATERMARK_DELAY, lang: str = ev
     return timed.withWatermark("event_time", delay)
 
 
-def first_arrivals(
-    posts: DataFrame, delay: str = WATERMARK_DELAY, bounded: bool = False, lang: str = events.DEFAULT_LANG
-) -> DataFrame:
+def first_arrivals(posts: DataFrame, delay: str = WATERMARK_DELAY, lang: str = events.DEFAULT_LANG) -> DataFrame:
     """On-time posts with repeats of a post id removed.
 
-    By default an id, once kept, is a repeat forever, so its state is never
-    evicted. ``bounded`` forgets an id once the watermark passes its kept
-    event time plus ``delay``; a much later copy then counts again.
+    An id, once kept, is a repeat forever, so its state is never evicted.
     """
-    timed = on_time_posts(posts, delay, lang)
-    if not bounded:
-        return first_on_time(timed)
-    return first_within_delay(timed, delay_ms=_delay_ms(delay)).withWatermark("event_time", delay)
-
-
-def _delay_ms(delay: str) -> int:
-    value, unit = delay.split()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
-    return int(float(value) * scale)
+    return first_on_time(on_time_posts(posts, delay, lang))
 
 
 def silver_metrics(
@@ -62,12 +43,11 @@ def silver_metrics(
     delay: str = WATERMARK_DELAY,
     size: str = windows.WINDOW_SIZE,
     slide: str = windows.WINDOW_SLIDE,
-    bounded: bool = False,
     uniques: str = "approx",
     lang: str = events.DEFAULT_LANG,
 ) -> DataFrame:
     """Window metrics of the first arrivals: ``window, video_id, count, uniq_users_est``."""
-    kept = first_arrivals(posts, delay, bounded, lang)
+    kept = first_arrivals(posts, delay, lang)
     return windows.window_metrics(kept, size=size, slide=slide, uniques=uniques)
 
 
@@ -96,7 +76,6 @@ def _start(
     frame: DataFrame,
     output: str,
     checkpoint: str,
-    bounded: bool,
     available_now: bool,
     processing_time: str | None,
     state_partitions: int | None = None,
@@ -111,8 +90,7 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    conf = dict(FIRST_WITHIN_DELAY_CONF if bounded else FIRST_ON_TIME_CONF)
-    conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    conf = FIRST_ON_TIME_CONF | {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
     if state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(state_partitions)
     with _query_conf(frame.sparkSession, conf):
@@ -128,7 +106,6 @@ def start_silver_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
-    bounded: bool = False,
     **options,
 ) -> StreamingQuery:
     """Start the silver stream from ``landing`` into the Parquet table ``output``.
@@ -144,8 +121,8 @@ def start_silver_stream(
     number it was started with.
     """
     posts = read_landing_stream(spark, landing, files_per_batch=files_per_batch)
-    metrics = silver_metrics(posts, bounded=bounded, **options)
-    return _start(metrics, output, checkpoint, bounded, available_now, processing_time, state_partitions)
+    metrics = silver_metrics(posts, **options)
+    return _start(metrics, output, checkpoint, available_now, processing_time, state_partitions)
 
 
 def start_first_arrivals(
@@ -157,10 +134,9 @@ def start_first_arrivals(
     available_now: bool = True,
     processing_time: str | None = None,
     delay: str = WATERMARK_DELAY,
-    bounded: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that appends the first on-time arrival of each post id."""
     posts = read_landing_stream(spark, landing, files_per_batch=files_per_batch)
-    kept = first_arrivals(posts, delay, bounded).drop("event_time")
-    return _start(kept, output, checkpoint, bounded, available_now, processing_time, state_partitions)
+    kept = first_arrivals(posts, delay).drop("event_time")
+    return _start(kept, output, checkpoint, available_now, processing_time, state_partitions)
