@@ -18,9 +18,11 @@ def test_backfill_matches_sql_and_adds_nothing_twice(spark, request, tables, scr
     assert upkeep.backfill_windows(*args).isEmpty()
 
 
-def test_repair_keeps_first_whole_rows_and_all_without_id(spark, odd):
+def test_repair_keeps_first_whole_rows_and_all_without_id(spark, odd, scratch):
     before = spark_rows(spark.read.parquet(f"{odd}/bronze_history.parquet"))
-    repaired = upkeep.bronze_dedup_repair(spark, odd)
+    table = f"{scratch}/bronze"
+    spark.read.parquet(f"{odd}/bronze_history.parquet").write.partitionBy("ingest_date", "source").parquet(table)
+    repaired = upkeep.repair_bronze(spark, table)
     after = spark_rows(repaired)
     assert not after - before
     first = {}
@@ -30,7 +32,8 @@ def test_repair_keeps_first_whole_rows_and_all_without_id(spark, odd):
     assert kept == {k: day for k, day in first.items() if k is not None}
     assert sum(n for row, n in after.items() if row[0] is not None) == len(kept)
     assert {r: n for r, n in after.items() if r[0] is None} == {r: n for r, n in before.items() if r[0] is None}
-    assert upkeep.without_repeats(repaired).count() == repaired.count()
+    assert spark_rows(upkeep.repair_bronze(spark, table)).keys() == after.keys()
+    assert spark.read.parquet(table).count() == sum(after.values())
 
 
 def test_sharded_filter_holds_all_stored_ids(spark, odd):

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import events, windows
-from vidpulse.session import run_dir, shared_dir
+from vidpulse.session import shared_dir
 from vidpulse.sources.schema import BRONZE_SCHEMA
-from vidpulse.sources.tables import history_append, partitioned_append, read_named, read_table
+from vidpulse.sources.tables import history_append, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -34,18 +34,17 @@ def without_repeats(bronze: DataFrame) -> DataFrame:
     )
 
 
-def bronze_dedup_repair(spark: SparkSession, tables: str) -> DataFrame:
-    """Bronze without the posts that repeated ingest runs appended again.
+def repair_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Replace the bronze table by its rows without the posts that repeated ingest runs appended again.
 
-    The cleaned table is written to a folder of its own, partitioned like
-    bronze, so that readers can move to it once it is complete. The number of
-    removed rows is logged.
+    The old table is kept beside it, and the number of removed rows is logged.
+    Returns the repaired table.
     """
-    bronze = read_named(spark, tables, "bronze_history")
-    path = run_dir(spark, "bronze_repaired")
-    partitioned_append(without_repeats(bronze), path)
-    repaired = spark.read.schema(BRONZE_SCHEMA).parquet(path)
-    log.info("bronze repair removed %d rows", bronze.count() - repaired.count())
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    before = bronze.count()
+    old = replace_table(without_repeats(bronze), bronze_path, ("ingest_date", "source"))
+    repaired = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    log.info("bronze repair removed %d rows; the table before it is in %s", before - repaired.count(), old)
     return repaired
 
 

@@ -87,6 +87,26 @@ def snapshot_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def replace_table(df: DataFrame, path: str, cols: tuple[str, ...] = ()) -> str:
+    """Put the rows of ``df`` in the place of the Parquet table at ``path``, which ``df`` may read.
+
+    They are written beside the table first, so readers never meet a half-written
+    one. The old table is kept: the folder it moved to is returned. Nothing else may
+    write to the table meanwhile, and a stream must go on in another folder.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex[:12]
+    path = path.rstrip("/")
+    new, old = f"{path}-new-{mark}", f"{path}-before-{mark}"
+    df.write.partitionBy(*cols).parquet(new)
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for source, target in ((path, old), (new, path)):
+        if not fs.rename(to_path(source), to_path(target)):
+            raise OSError(f"could not move {source} to {target}")
+    spark.catalog.refreshByPath(path)
+    return old
+
+
 def history_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Add rows to a history table, keeping every earlier row."""
     df.write.mode("append").format(fmt).save(path)
