@@ -131,3 +131,14 @@ def test_copies_and_popular_vectors_are_split_between_tasks(spark, monkeypatch):
     assert max(sizes) <= 2 * 64
     assert all(found[q] == [i for i in range(11) if i != q][:10] for q in range(0, 300, 10))
     assert sum(len(set(found[q]) & set(_nearest(x, q))) for q in range(300, 600, 10)) >= 0.9 * 300
+
+
+def test_languages_learn_from_every_document(spark):
+    # Texts made up for the test; each of the last forty documents has a letter of its own.
+    rare = [chr(0x4E00 + i) for i in range(40)]
+    rows = [(i, "abab baba", "x") for i in range(12_000)] + [(12_000 + i, f"ab {c}", "x") for i, c in enumerate(rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.train(docs)
+    assert models.alphabet == len({"a", "b", *rare, "end"}) + 1
+    highest = language.identify(docs, models).agg(F.max("entropy")).first()[0]
+    assert language.calibrate(docs, models, 1.0) == highest

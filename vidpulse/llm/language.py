@@ -139,19 +139,16 @@ class LetterModels:
         return np.concatenate(made) if made else np.empty((0, len(self.languages)))
 
 
-def train(docs: DataFrame, rows_per_language: int = 2000) -> LetterModels | None:
+def train(docs: DataFrame) -> LetterModels | None:
     """Learn the languages of ``docs`` (``doc_id``, ``lang``, ``text``); None if there is none.
 
-    Each language learns from whole texts of about ``rows_per_language``
-    documents at most, drawn by a hash of doc_id.
+    Each language learns from the whole texts of all its documents. Only the counts
+    of distinct letter runs reach the driver.
     """
     labelled = docs.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().orderBy("lang").collect()
-    languages = [r["lang"] for r in sizes]
+    languages = [r["lang"] for r in labelled.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
         return None
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, rows_per_language / r["count"]))])
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +165,7 @@ def train(docs: DataFrame, rows_per_language: int = 2000) -> LetterModels | None
 
     ship_package(docs.sparkSession)
     counts = (
-        labelled.where(drawn)
-        .select("lang", "text")
+        labelled.select("lang", "text")
         .mapInArrow(run, "k long, a long, b long, c long, d long, n long")
         .groupBy("k", "a", "b", "c", "d")
         .agg(F.sum("n").alias("n"))
@@ -221,14 +217,12 @@ def identify(docs: DataFrame, models: LetterModels | None, reject_above: float |
     )
 
 
-def calibrate(docs: DataFrame, models: LetterModels, share: float = 0.999, rows: int = 10_000) -> float:
+def calibrate(docs: DataFrame, models: LetterModels, share: float = 0.999) -> float:
     """The ``reject_above`` under which ``share`` of documents in known languages keep their language.
 
-    Measured on about ``rows`` of ``docs``, drawn by a hash of ``doc_id``; 0 if none has a letter.
+    Measured on all of ``docs``; 0 if none has a letter.
     """
-    part = min(1.0, rows / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1_000_000)) < part * 1_000_000)
-    found = identify(drawn, models).approxQuantile("entropy", [share], 0.0001)
+    found = identify(docs, models).approxQuantile("entropy", [share], 0.0001)
     return found[0] if found else 0.0
 
 
