@@ -1,6 +1,7 @@
 """Ingest runs, NDJSON round trips and the plans Spark picks for them."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -55,6 +56,27 @@ def test_ingest_then_retry(spark, scratch):
     assert spark.read.json(f"{scratch}/sample").count() == 2 * len(POSTS)
 
 
+def test_rows_in_many_folders_are_laid_out_as_partitions(spark, scratch):
+    # Made-up ids with characters that folder names cannot hold as they are.
+    ids = ["plain", "a b", "x/y=1:%#", "é😀", "[q]^{}'\"*?\\", "t\tn\n", "", None] * 2
+    rows = [(f"p{i}", v, None if i % 3 else i, dt.date(2024, 3, 15 + i % 2)) for i, v in enumerate(ids)]
+    df = spark.createDataFrame(rows, "post_id string, video_id string, ts bigint, ingest_date date")
+    ours, theirs = f"{scratch}/a folder", f"{scratch}/partitioned"
+    ndjson.append_ndjson_by(df, ours, ("video_id", "ingest_date"))
+    df.write.partitionBy("video_id", "ingest_date").option("ignoreNullFields", False).json(theirs)
+
+    def files(path):
+        return [os.path.relpath(d, path) for d, _, names in os.walk(path) for n in names if n.endswith(".json")]
+
+    def stored(path):
+        return sorted(map(str, spark.read.schema(df.schema).json(path).collect()))
+
+    assert sorted(files(ours)) == sorted(set(files(theirs)))
+    assert stored(ours) == stored(theirs) and len(stored(ours)) == len(rows)
+    ndjson.append_ndjson_by(df, ours, ("video_id", "ingest_date"))
+    assert len(stored(ours)) == 2 * len(rows)
+
+
 def test_ingest_without_bronze_takes_everything(spark, scratch):
     _landing(spark, f"{scratch}/landing")
     result = ingest.bronze_ingest(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/sample", AS_OF)
