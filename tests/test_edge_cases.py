@@ -119,6 +119,15 @@ def test_windows_per_row(spark, slide, expected):
     assert counts.where(F.col("window").isNull()).count() == 0
 
 
+def test_sliding_counts_spread_over_partitions(spark):
+    rows = [(v, t) for i in range(400) for v, t in ((f"v{i % 7}", 1704067200 + i * 61), (None, -i * 299))] + [("v1", None)]
+    df = spark.createDataFrame(rows, "video_id string, t bigint").withColumn("event_time", F.timestamp_seconds("t"))
+    got = windows.sliding_counts(df, partition_rows=50)
+    want = windows.window_metrics(df, uniques=None)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.rdd.getNumPartitions() == 17
+
+
 def test_scan_tolerates_bad_lines(spark):
     # Made-up landing lines: blank, not JSON, a mistyped ts, a numeric id, an array.
     lines = ["", "not json", '{"post_id":"x","ts":"bad"}', '{"post_id":7}', '[{"post_id":"y"}]', "  "]

@@ -16,6 +16,8 @@ UNIQUES_RSD = 0.05
 # a few hundred distinct values the sketch keeps its hashed values and is
 # exact but for 1-in-millions hash collisions, so small windows stay exact.
 _MIN_LG_K = 12
+# Rows of one partition of the sliding counts: each may give a dozen windows, all held until counted.
+_COUNTED_ROWS = 250_000
 
 
 def distinct_sketch(col: str, rsd: float = UNIQUES_RSD) -> Column:
@@ -56,3 +58,27 @@ def window_metrics(
     elif uniques is not None:
         raise ValueError(f"uniques must be 'approx', 'exact' or None, not {uniques!r}")
     return df.groupBy(win.alias("window"), F.col(key)).agg(*aggs)
+
+
+def sliding_counts(
+    df: DataFrame,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    key: str = "video_id",
+    time_col: str = "event_time",
+    partition_rows: int = _COUNTED_ROWS,
+) -> DataFrame:
+    """``window_metrics`` without uniques for a large batch; ``size`` must be a multiple of ``slide``.
+
+    Rows are counted per slide first, and these counts are then added up per window,
+    so a row is not copied into each of its windows. The number of partitions grows
+    with the rows, so that the windows which one task holds do not.
+    """
+    slides = df.groupBy(F.window(time_col, slide).start.alias("_slide"), F.col(key)).agg(F.count(F.lit(1)).alias("_n"))
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // partition_rows))
+    length, step = F.expr(f"interval {size}"), F.expr(f"interval {slide}")
+    starts = F.sequence(F.col("_slide") - length + step, F.col("_slide"), step)
+    # Partitions by key hold whole windows, so the sum needs no further shuffle.
+    counted = slides.repartition(partitions, key).select(F.explode(starts).alias("start"), key, "_n")
+    summed = counted.groupBy("start", key).agg(F.sum("_n").alias("count"))
+    return summed.select(F.struct("start", (F.col("start") + length).alias("end")).alias("window"), key, "count")

@@ -186,7 +186,7 @@ def _posts_with_time(spark: SparkSession, tables: str) -> DataFrame:
 
 def sliding_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per video in 1-hour windows every 5 minutes, over all landed rows."""
-    return windows.window_metrics(_posts_with_time(spark, tables), uniques=None)
+    return windows.sliding_counts(_posts_with_time(spark, tables))
 
 
 def sliding_window_uniques_exact(spark: SparkSession, tables: str) -> DataFrame:
