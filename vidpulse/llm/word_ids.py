@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from struct import pack
+
 import numpy as np
 
 
@@ -18,7 +20,7 @@ class WordIds(dict):
         super().__init__({"": b""})
         self.tokenizer, self.limit = Tokenizer.from_str(model), limit
         self.tokenizer.encode_special_tokens = True
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.dtype, self.code = ("<u2", "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
 
     def __missing__(self, word: str) -> bytes:
         # A full stop or comma after a letter is a word of its own, unless the letter ends in an accent once lower-cased.
@@ -28,7 +30,7 @@ class WordIds(dict):
             ids = self[word.lower()]
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = np.array(found, dtype=self.dtype).tobytes()
+            ids = pack(f"<{len(found)}{self.code}", *found)
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
