@@ -14,7 +14,7 @@ class WordIds(dict):
     its space-separated parts, one after the other.
     """
 
-    def __init__(self, model: str, limit: int = 600_000) -> None:
+    def __init__(self, model: str, limit: int = 1_200_000) -> None:
         from tokenizers import Tokenizer
 
         super().__init__({"": b""})
